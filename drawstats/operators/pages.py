@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from drawstats.functions.columns import clean_number, date_token, parse_wire_date, slot_id
 from drawstats.schema import PRIZE_COLUMNS, TIERS, slot_ids
+from drawstats.session import ship_package
 
 Selector = tuple[str, str, str]
 
@@ -176,6 +177,7 @@ def element_lists_udf(selectors: Sequence[Selector]):
 def page_element_lists(pages: DataFrame, selectors: Sequence[Selector], keep: Sequence[str] = ("page_id",),
                        html: str = "html") -> DataFrame:
     """One row per page with ``lists``: the element texts of every selector."""
+    ship_package(pages.sparkSession)
     return pages.select(*keep, element_lists_udf(selectors)(F.col(html)).alias("lists"))
 
 

@@ -6,6 +6,8 @@ the scan's ReadSchema stays narrow and filters reach the Parquet reader.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from drawstats.schema import RAW_HISTORY_SCHEMA
@@ -29,12 +31,27 @@ def read_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "draw_history").select(*RAW_HISTORY_SCHEMA.fieldNames())
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int | None = None):
+    """Stream of new files of table ``name``.
+
+    A table stored as a folder is watched as it is; a table stored as one
+    Parquet file is watched through its folder, filtered to that file name.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if "://" not in path and os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
 def read_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Stored result pages, in batch or as a stream of newly landed files."""
     if not streaming:
         return read_table(spark, data_dir, "result_pages")
     schema = read_table(spark, data_dir, "result_pages").schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table_path(data_dir, "result_pages"))
+    return stream_table(spark, data_dir, "result_pages", schema, files_per_trigger=1)
 
 
 def read_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
@@ -42,9 +59,10 @@ def read_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -
     if not streaming:
         return read_table(spark, data_dir, "draw_messages")
     schema = read_table(spark, data_dir, "draw_messages").schema
-    return spark.readStream.schema(schema).parquet(table_path(data_dir, "draw_messages"))
+    return stream_table(spark, data_dir, "draw_messages", schema)
 
 
 def read_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended wire history as a stream of new files."""
-    return spark.readStream.schema(RAW_HISTORY_SCHEMA).parquet(table_path(data_dir, "draw_history"))
+    full = read_table(spark, data_dir, "draw_history").schema
+    return stream_table(spark, data_dir, "draw_history", full).select(*RAW_HISTORY_SCHEMA.fieldNames())
