@@ -47,7 +47,7 @@ def expected_draw_days(series: DataFrame) -> DataFrame:
 
 def missing_draw_days(series: DataFrame, draws: DataFrame) -> DataFrame:
     """Expected draw days with no stored draw (a draw with a NULL special counts as stored)."""
-    present = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull())
+    present = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct()
     return expected_draw_days(series).join(present, on=list(DRAW_KEY), how="left_anti")
 
 

@@ -171,7 +171,9 @@ def element_lists_udf(selectors: Sequence[Selector]):
     def element_lists(html: pd.Series) -> pd.Series:
         return pd.Series([element_texts(None if pd.isna(h) else h, selectors) for h in html], dtype=object)
 
-    return element_lists
+    # Marked nondeterministic so the optimizer never copies the call into a
+    # pushed-down filter: each page is parsed exactly once per query.
+    return element_lists.asNondeterministic()
 
 
 def page_element_lists(pages: DataFrame, selectors: Sequence[Selector], keep: Sequence[str] = ("page_id",),

@@ -1,0 +1,23 @@
+"""Parallelism helpers.
+
+Large tables arrive in many files and row groups, so their scans already run
+as many tasks.  A small table may be a single row group, which Spark reads in
+one task; CPU-heavy steps over it (HTML parsing, per-number cleaning) would
+then use one core.  ``spread`` deals such input round-robin over the cluster's
+cores, and leaves well-split input alone, so it never adds a shuffle at scale.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``tasks`` partitions (default: the cluster's cores)
+    when a batch scan yields fewer; streams and well-split input are returned as they are."""
+    if df.isStreaming:
+        return df
+    target = tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -1,7 +1,9 @@
 """Scans of the stored tables.
 
-Each table is Parquet; every reader names only the columns its job needs, so
-the scan's ReadSchema stays narrow and filters reach the Parquet reader.
+Each table is Parquet; jobs name only the columns they need, so the scan's
+ReadSchema stays narrow and filters reach the Parquet reader.  The batch
+readers of the three growing tables pass through ``spread``: a table stored as
+a single row group would otherwise be parsed in one task.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from drawstats.operators.partitioning import spread
 from drawstats.schema import RAW_HISTORY_SCHEMA
 
 PAGE_COLUMNS = ("page_id", "series", "request_date", "request_count", "dow", "fetched_at", "http_status", "html")
@@ -28,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended wire history: series and the nine wire fields, all text."""
-    return read_table(spark, data_dir, "draw_history").select(*RAW_HISTORY_SCHEMA.fieldNames())
+    return spread(read_table(spark, data_dir, "draw_history").select(*RAW_HISTORY_SCHEMA.fieldNames()))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_per_trigger: int | None = None):
@@ -49,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema, files_pe
 def read_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Stored result pages, in batch or as a stream of newly landed files."""
     if not streaming:
-        return read_table(spark, data_dir, "result_pages")
+        return spread(read_table(spark, data_dir, "result_pages"))
     schema = read_table(spark, data_dir, "result_pages").schema
     return stream_table(spark, data_dir, "result_pages", schema, files_per_trigger=1)
 
@@ -57,7 +60,7 @@ def read_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> D
 def read_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Records of the draw topic in the layout a broker source returns."""
     if not streaming:
-        return read_table(spark, data_dir, "draw_messages")
+        return spread(read_table(spark, data_dir, "draw_messages"))
     schema = read_table(spark, data_dir, "draw_messages").schema
     return stream_table(spark, data_dir, "draw_messages", schema)
 
