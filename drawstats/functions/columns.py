@@ -97,8 +97,10 @@ def pad_number(c: str | Column, width: int) -> Column:
     """Integer value written with at least ``width`` digits (``'7'`` gives ``'07'``).
 
     Longer values are kept whole, unlike ``lpad``, which would cut them.
+    NULL stays NULL.
     """
-    return F.format_string(f"%0{width}d", _col(c).try_cast("bigint"))
+    value = _col(c).try_cast("bigint")
+    return F.when(value.isNotNull(), F.format_string(f"%0{width}d", value))
 
 
 DATE_STYLES = {"wire": "dd-MM-yyyy", "iso": "yyyy-MM-dd", "display": "dd/MM/yyyy"}

@@ -415,6 +415,16 @@ def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("section", F.col("rank").cast("int"), "date_text", "number", F.col("count").cast("bigint"))
 
 
+DASHBOARD_SUMMARY_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS section, rank, date_text, ending AS number, CAST(NULL AS BIGINT) AS count FROM ({sql})"
+     for name, sql in (("recent2", RECENT_ENDINGS_2_SQL), ("recent3", RECENT_ENDINGS_3_SQL))]
+    + [f"SELECT '{name}' AS section, rank, CAST(NULL AS VARCHAR) AS date_text, number, count FROM ({sql})"
+       for name, sql in (("top2", MOST_FREQUENT_2_SQL), ("least2", LEAST_FREQUENT_2_SQL),
+                         ("top3", MOST_FREQUENT_3_SQL), ("least3", LEAST_FREQUENT_3_SQL))]
+    + [f"SELECT 'parity' AS section, 1 AS rank, CAST(NULL AS VARCHAR) AS date_text, CAST(NULL AS VARCHAR) AS number,"
+       f" total AS count FROM ({PARITY_COUNTS_SQL})"])
+
+
 # --- history upkeep ---------------------------------------------------------------
 
 def distinct_draws(spark: SparkSession, data_dir: str) -> DataFrame:

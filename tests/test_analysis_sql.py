@@ -37,6 +37,7 @@ CASES = [
     (A.parity_share, A.PARITY_SHARE_SQL),
     (A.parity_by_series, A.PARITY_BY_SERIES_SQL),
     (A.distinct_draws, A.DISTINCT_DRAWS_SQL),
+    (A.dashboard_summary, A.DASHBOARD_SUMMARY_SQL),
 ]
 
 
