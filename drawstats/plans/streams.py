@@ -100,7 +100,7 @@ def stream_extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_extract_pages")
     _finish(J.start_page_extraction(read_pages(spark, data_dir, streaming=True), f"{folder}/draws",
                                     f"{folder}/checkpoint", CATCH_UP))
-    return spark.read.parquet(f"{folder}/draws")
+    return spark.read.parquet(f"{folder}/draws").drop("epoch")
 
 
 def daily_new_draw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def read_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> D
     if not streaming:
         return spread(read_table(spark, data_dir, "result_pages"))
     schema = read_table(spark, data_dir, "result_pages").schema
-    return stream_table(spark, data_dir, "result_pages", schema, files_per_trigger=1)
+    return stream_table(spark, data_dir, "result_pages", schema)
 
 
 def read_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:

@@ -27,6 +27,7 @@ from drawstats.operators.frequency import ending_frequency
 from drawstats.operators.load import history_rejects, load_wire_history
 from drawstats.operators.messages import decoded_records, loaded_draws, rejected_records
 from drawstats.operators.pages import extract_draws
+from drawstats.operators.partitioning import spread
 from drawstats.operators.parity import parity_share
 from drawstats.operators.ranking import latest_draws
 from drawstats.plans.analysis import frequency_2_from_3
@@ -59,21 +60,21 @@ def start_ingest(messages: DataFrame, history_path: str, rejects_path: str, chec
     """Decode each arriving record and append it to the typed history or the rejects.
 
     Corrupt values and bad days go to ``rejects_path`` with the reason; the
-    consumer never stops on them.  Each micro-batch is decoded once and
-    written under its own epoch folder, so a replayed batch rewrites the same
-    files instead of adding copies.
+    consumer never stops on them.  Each micro-batch is decoded once (spread
+    over the cores when the source hands it over in fewer tasks) and written
+    under its own epoch folder, so a replayed batch rewrites the same files
+    instead of adding copies.
     """
-    decoded = decoded_records(messages, RECORD_COLUMNS)
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decoded_records(spread(batch), RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            loaded_draws(batch, RECORD_COLUMNS).write.mode("overwrite").parquet(_epoch_path(history_path, epoch))
-            rejected_records(batch).write.mode("overwrite").parquet(_epoch_path(rejects_path, epoch))
+            loaded_draws(decoded, RECORD_COLUMNS).write.mode("overwrite").parquet(_epoch_path(history_path, epoch))
+            rejected_records(decoded).write.mode("overwrite").parquet(_epoch_path(rejects_path, epoch))
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
-    return _start(decoded.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def start_dedupe(draws: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -188,9 +189,16 @@ def start_refresh(raw_history: DataFrame, out_root: str, quarantine_path: str, c
 
 def start_page_extraction(pages: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Extract the draws of result pages as they land; each page is extracted once."""
-    return _start(extract_draws(pages).writeStream.format("parquet").option("path", path).outputMode("append"),
-                  checkpoint, trigger)
+    """Extract the draws of result pages as they land; each page is extracted once.
+
+    Each micro-batch of pages is spread over the cores before parsing and its
+    draws written under the batch's epoch folder, so a replay rewrites them.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        extract_draws(spread(batch)).write.mode("overwrite").parquet(_epoch_path(path, epoch))
+
+    return _start(pages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def start_daily_publish(pages: DataFrame, draws_path: str, checkpoint: str, topic_path: str | None = None,
@@ -203,10 +211,8 @@ def start_daily_publish(pages: DataFrame, draws_path: str, checkpoint: str, topi
     given, else as (key, value) records under ``topic_path``.  Each page is
     processed once across restarts.
     """
-    accepted = daily_candidates(pages)
-
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = daily_candidates(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batch.write.mode("overwrite").parquet(_epoch_path(draws_path, epoch))
             records = encode_draws(batch)
@@ -217,7 +223,7 @@ def start_daily_publish(pages: DataFrame, draws_path: str, checkpoint: str, topi
         finally:
             batch.unpersist()
 
-    return _start(accepted.writeStream.foreachBatch(write), checkpoint, trigger)
+    return _start(pages.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def read_running(spark, root: str) -> DataFrame | None:
