@@ -127,15 +127,24 @@ def clock_micros(c: str | Column) -> Column:
     return F.when(valid, (h * 3600 + m * 60 + s).cast("bigint") * 1_000_000)
 
 
-def last_draw_day(ts: str | Column, cutoff: str | Column) -> Column:
+def days_before(c: str | Column, days: int | Column) -> Column:
+    """The date ``days`` days before; a year of a backfill horizon is 365 days."""
+    return F.date_sub(_col(c), days if isinstance(days, Column) else F.lit(days))
+
+
+def last_draw_day(ts: str | Column, cutoff: str | Column, tz: str | None = None) -> Column:
     """Newest draw day available at wall-clock time ``ts``.
 
     The day of ``ts`` when its time of day is at or after ``cutoff``
     (``'HH:mm:ss'``, a literal or a column), otherwise the day before.  The
-    cutoff is exact to the microsecond; no time zone conversion is made.
-    NULL when the cutoff is NULL or malformed.
+    cutoff is exact to the microsecond.  ``ts`` is taken as local wall-clock
+    time; when ``tz`` is given, an instant (``TIMESTAMP``) is first converted
+    to the wall clock of that zone.  NULL when the cutoff is NULL or malformed.
     """
     ts = _col(ts)
+    if tz:
+        # An instant's session-zone wall clock, moved to the wall clock of tz.
+        ts = F.convert_timezone(None, F.lit(tz), ts.cast("timestamp").cast("timestamp_ntz"))
     cut = clock_micros(F.lit(cutoff) if isinstance(cutoff, str) and ":" in cutoff else _col(cutoff))
     day = F.to_date(ts)
     return (F.when(cut.isNull(), F.lit(None).cast("date"))

@@ -67,3 +67,8 @@ def slot_null_counts(draws: DataFrame) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(k).alias("tier"), F.col(f"slots_{k}").cast("bigint").alias("slots"),
                               F.col(f"nulls_{k}").cast("bigint").alias("null_slots")) for k in range(8)])
     return totals.select(F.inline(rows))
+
+
+def sorted_frequency(freq: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A frequency table in ending order (per group), as the bar chart shows it."""
+    return freq.orderBy(*by, "number")

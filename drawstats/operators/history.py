@@ -7,7 +7,10 @@ of all rows never sends more than one partial row per task to its reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.schema import DRAW_COLUMNS
@@ -60,3 +63,33 @@ def series_overview(series: DataFrame, draws: DataFrame, rejects: DataFrame) ->
     joined = names.join(loaded, "series", "full_outer").join(rejected, "series", "full_outer")
     return joined.select("series", "name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
                          F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"), "first_date", "last_date")
+
+
+def draw_count(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group (all rows when ``by`` is empty), repeats and NULL specials included."""
+    return draws.groupBy(*by).agg(F.count(F.lit(1)).alias("draws"))
+
+
+def draws_on(draws: DataFrame, day: str | dt.date | Column) -> DataFrame:
+    """Draws dated ``day``, compared as dates, so every text form of the day matches."""
+    target = day if isinstance(day, Column) else F.to_date(F.lit(str(day)))
+    return draws.where(F.col("draw_date") == target)
+
+
+def combine_draws(history: DataFrame, new: DataFrame, dedupe: bool = False) -> DataFrame:
+    """History and newly ingested draws as one table.
+
+    Every row is kept by default.  With ``dedupe=True`` each (series,
+    draw_date) keeps one row, a row from ``new`` before one from ``history``.
+    """
+    columns = ["series", *DRAW_COLUMNS]
+    both = history.select(*columns, F.lit(0).alias("_new")).unionByName(new.select(*columns, F.lit(1).alias("_new")))
+    if not dedupe:
+        return both.drop("_new")
+    best = both.groupBy(*DRAW_KEY).agg(F.max_by(F.struct(*DRAW_COLUMNS[1:]), "_new").alias("d"))
+    return best.select(*DRAW_KEY, "d.*")
+
+
+def preview(draws: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; repeatable only when ``order_by`` is given."""
+    return (draws.orderBy(*order_by) if order_by else draws).limit(n)

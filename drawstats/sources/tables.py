@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from drawstats.operators.partitioning import spread
 from drawstats.schema import RAW_HISTORY_SCHEMA
@@ -69,3 +70,14 @@ def read_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The appended wire history as a stream of new files."""
     full = read_table(spark, data_dir, "draw_history").schema
     return stream_table(spark, data_dir, "draw_history", full).select(*RAW_HISTORY_SCHEMA.fieldNames())
+
+
+def read_page_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Saved result pages as files, one page per file: ``page_id`` (the file path) and ``html``.
+
+    A folder of ``.html`` files works in batch or as a stream of newly
+    landed files; each file is read whole.
+    """
+    reader = spark.readStream if streaming else spark.read
+    pages = reader.format("text").option("wholetext", True).load(path)
+    return pages.select(F.col("_metadata.file_path").alias("page_id"), F.col("value").alias("html"))

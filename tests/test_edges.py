@@ -245,3 +245,35 @@ def test_newest_first_stream_with_replay_and_restart(spark):
     assert spark.read.parquet(f"{work}/dedupe").count() == 5
     latest = J.read_running(spark, f"{work}/latest").orderBy("rank").collect()
     assert [r.date for r in latest] == [dt.date(2022, 7, 24), dt.date(2022, 7, 24), dt.date(2022, 7, 23)]
+
+
+def test_cutoff_in_a_named_zone(spark):
+    # 11:59:59 UTC is 18:59:59 in Ho Chi Minh City (UTC+7), 12:00:00 UTC is 19:00:00 there
+    df = spark.createDataFrame([("2024-03-01 11:59:59",), ("2024-03-01 12:00:00",)], "t string").select(
+        F.to_timestamp("t").alias("t"))
+    got = [r[0] for r in df.select(last_draw_day("t", "19:00:00", tz="Asia/Ho_Chi_Minh")).collect()]
+    assert got == [dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+
+
+def test_combine_with_dedupe_prefers_new_rows(spark, dirty):
+    from drawstats.operators.history import combine_draws, draws_on, preview
+    history = load_wire_history(dirty)
+    new = ingest_messages(_messages(spark, [_wire("01-03-2024", "99999")])).drop("partition", "offset")
+    assert combine_draws(history, new).count() == history.count() + 1
+    merged = combine_draws(history, new, dedupe=True)
+    assert merged.count() == history.select("series", "draw_date").distinct().count()
+    assert draws_on(merged, "2024-03-01").first().special == "99999"
+    assert [r.draw_date for r in preview(history, 2, [F.col("draw_date").desc()]).collect()] == [
+        dt.date(2024, 3, 2), dt.date(2024, 3, 1)]
+
+
+def test_page_files_are_read_whole(spark):
+    from drawstats.operators.pages import extract_draws
+    from drawstats.sources.tables import read_page_files
+    folder = tempfile.mkdtemp(prefix="drawstats-pages-")
+    cells = "".join(f'<div id="rs_{t}_{s}">1{t}{s}</div>\n' for t, _, _, n in
+                    __import__("drawstats.schema", fromlist=["TIERS"]).TIERS for s in range(n))
+    with open(os.path.join(folder, "a.html"), "w") as f:
+        f.write(f'<span id="result_date">Thứ sáu ngày 01-03-2024</span>\n{cells}')
+    draws = extract_draws(read_page_files(spark, folder)).collect()
+    assert len(draws) == 1 and draws[0].special == "100" and draws[0].draw_date == dt.date(2024, 3, 1)
