@@ -93,3 +93,57 @@ def combine_draws(history: DataFrame, new: DataFrame, dedupe: bool = False) -> D
 def preview(draws: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None = None) -> DataFrame:
     """The first ``n`` rows; repeatable only when ``order_by`` is given."""
     return (draws.orderBy(*order_by) if order_by else draws).limit(n)
+
+
+def overdue_endings(draws: DataFrame, width: int = 2) -> DataFrame:
+    """Per series and ending: the last day it came up and the draw days since then.
+
+    Every ending from ``0...0`` to ``9...9`` is listed for every series with
+    draws; ``draws_since`` counts the series' distinct draw days after the
+    ending last came up (0 when it came up on the newest day), and an ending
+    that never came up has a NULL ``last_date`` and counts all draw days.
+    Windows run over one series' distinct days, at most one row per calendar
+    day, so a series holding most rows costs no more than its calendar.
+    """
+    days = draws.select("series", "draw_date").distinct()
+    ranked = days.withColumn("newer_days", F.row_number().over(
+        Window.partitionBy("series").orderBy(F.col("draw_date").desc())) - 1)
+    totals = days.groupBy("series").agg(F.count(F.lit(1)).alias("total_days"))
+    seen = (draws.where(F.col("special").isNotNull() & (F.length("special") >= width))
+            .groupBy("series", F.right("special", F.lit(width)).alias("number"))
+            .agg(F.max("draw_date").alias("last_date")))
+    grid = totals.select("series", "total_days", F.explode(F.sequence(F.lit(0), F.lit(10 ** width - 1))).alias("i"))
+    grid = grid.select("series", "total_days", F.format_string(f"%0{width}d", "i").alias("number"))
+    joined = (grid.join(seen, ["series", "number"], "left")
+              .join(ranked.withColumnRenamed("draw_date", "last_date"), ["series", "last_date"], "left"))
+    return joined.select("series", "number", "last_date",
+                         F.coalesce("newer_days", "total_days").cast("bigint").alias("draws_since"))
+
+
+def gap_report(series: DataFrame, draws: DataFrame) -> DataFrame:
+    """Per anchored series: expected draw days missing, and the longest run of them.
+
+    A run is a stretch of consecutive expected days (consecutive weekdays of
+    a weekly series) with no stored draw.  Gaps and islands: each expected
+    day is numbered, missing days keep their number, and number minus rank
+    among missing days is constant along a run.
+    """
+    expected = expected_draw_days(series)
+    present = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct().withColumn("present", F.lit(1))
+    by_series = Window.partitionBy("series").orderBy("draw_date")
+    numbered = expected.withColumn("idx", F.row_number().over(by_series))
+    missing = (numbered.join(present, list(DRAW_KEY), "left").where(F.col("present").isNull())
+               .withColumn("run", F.col("idx") - F.row_number().over(by_series)))
+    runs = missing.groupBy("series", "run").agg(F.count(F.lit(1)).alias("days"), F.min("draw_date").alias("start"),
+                                                 F.max("draw_date").alias("end"))
+    longest = runs.groupBy("series").agg(
+        F.sum("days").cast("bigint").alias("missing_days"),
+        F.max_by(F.struct(F.col("days").cast("bigint").alias("longest_gap"), F.col("start").alias("gap_start"),
+                          F.col("end").alias("gap_end")),
+                 # longest first; of equal runs, the earliest
+                 F.struct(F.col("days"), -F.unix_date("start"))).alias("g"))
+    anchored = series.where(F.col("anchor_date").isNotNull()).select("series")
+    out = anchored.join(longest, "series", "left")
+    return out.select("series", F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"),
+                      F.coalesce("g.longest_gap", F.lit(0)).cast("bigint").alias("longest_gap"),
+                      F.col("g.gap_start").alias("gap_start"), F.col("g.gap_end").alias("gap_end"))

@@ -433,3 +433,29 @@ def distinct_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_DRAWS_SQL = LOADED_HISTORY_SQL + "SELECT DISTINCT * FROM draws"
+
+
+# --- overdue endings --------------------------------------------------------------
+
+def overdue_endings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and two-digit ending: the last day it came up and the draw days since."""
+    from drawstats.operators.history import overdue_endings as overdue
+    return overdue(draws(spark, data_dir), 2)
+
+
+OVERDUE_ENDINGS_SQL = LOADED_HISTORY_SQL + """, days AS (
+  SELECT DISTINCT series, draw_date FROM draws
+), ranked AS (
+  SELECT series, draw_date, row_number() OVER (PARTITION BY series ORDER BY draw_date DESC) - 1 AS newer FROM days
+), totals AS (
+  SELECT series, count(*) AS total FROM days GROUP BY series
+), seen AS (
+  SELECT series, right(special, 2) AS number, max(draw_date) AS last_date
+  FROM draws WHERE special IS NOT NULL AND length(special) >= 2 GROUP BY ALL
+), grid AS (
+  SELECT t.series, t.total, lpad(CAST(r.i AS VARCHAR), 2, '0') AS number FROM totals t, range(100) AS r(i)
+)
+SELECT g.series, g.number, s.last_date, CAST(coalesce(k.newer, g.total) AS BIGINT) AS draws_since
+FROM grid g
+LEFT JOIN seen s ON s.series = g.series AND s.number = g.number
+LEFT JOIN ranked k ON k.series = g.series AND k.draw_date = s.last_date"""

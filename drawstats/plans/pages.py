@@ -106,3 +106,27 @@ def backfill_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     load_backfill_pages(read_pages(spark, data_dir), f"{folder}/history", f"{folder}/quarantine",
                         f"{folder}/page_counts")
     return spark.read.parquet(f"{folder}/history")
+
+
+def fetch_summary(pages: DataFrame) -> DataFrame:
+    """Per series and request kind: pages stored, distinct requests, retries, failures, empty pages, draws.
+
+    Retries are pages beyond the first for the same (series, day, count)
+    request.  Empty pages are successful fetches that yield no draw.
+    Counted per request first, then per series, both pre-aggregated.
+    """
+    counted = draw_lists(pages, keep=("series", "request_date", "request_count", "http_status"))
+    ok = F.col("http_status") == 200
+    per_request = counted.groupBy("series", "request_count", "request_date").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(~ok).alias("failed"),
+        F.count_if(ok & (F.col("draws") == 0)).alias("empty"), F.sum("draws").alias("draws"))
+    return per_request.groupBy("series", "request_count").agg(
+        F.sum("pages").cast("bigint").alias("pages"), F.count(F.lit(1)).cast("bigint").alias("requests"),
+        (F.sum("pages") - F.count(F.lit(1))).cast("bigint").alias("retried"),
+        F.sum("failed").cast("bigint").alias("failed"), F.sum("empty").cast("bigint").alias("empty"),
+        F.sum("draws").cast("bigint").alias("draws"))
+
+
+def page_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch bookkeeping per series and request kind: pages, requests, retries, failures, empty pages, draws."""
+    return fetch_summary(read_pages(spark, data_dir))

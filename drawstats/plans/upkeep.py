@@ -127,3 +127,32 @@ def repeated_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 REPEATED_FETCHES_SQL = """
 SELECT series, request_date, request_count, CAST(count(*) AS BIGINT) AS pages, min(page_id) AS first_page_id
 FROM result_pages GROUP BY series, request_date, request_count, html HAVING count(*) > 1"""
+
+
+def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per anchored series: missing draw days and the longest run of them, to prioritise re-fetching."""
+    return H.gap_report(_series(spark, data_dir), draws(spark, data_dir))
+
+
+SERIES_GAP_REPORT_SQL = LOADED_HISTORY_SQL + """, expected AS (
+  SELECT series, CAST(d AS DATE) AS draw_date
+  FROM lottery_series, unnest(generate_series(CAST(first_draw AS TIMESTAMP), CAST(anchor_date AS TIMESTAMP),
+                                              INTERVAL 1 DAY)) AS t(d)
+  WHERE anchor_date IS NOT NULL AND (dow = 7 OR isodow(CAST(d AS DATE)) - 1 = dow)
+), numbered AS (
+  SELECT series, draw_date, row_number() OVER (PARTITION BY series ORDER BY draw_date) AS idx FROM expected
+), missing AS (
+  SELECT n.series, n.draw_date, n.idx - row_number() OVER (PARTITION BY n.series ORDER BY n.draw_date) AS run
+  FROM numbered n
+  WHERE NOT EXISTS (SELECT 1 FROM draws d WHERE d.series = n.series AND d.draw_date = n.draw_date)
+), runs AS (
+  SELECT series, run, count(*) AS days, min(draw_date) AS s, max(draw_date) AS e FROM missing GROUP BY ALL
+), best AS (
+  SELECT series, sum(days) OVER (PARTITION BY series) AS missing_days, days, s, e,
+         row_number() OVER (PARTITION BY series ORDER BY days DESC, s ASC) AS rn
+  FROM runs
+)
+SELECT l.series, CAST(coalesce(b.missing_days, 0) AS BIGINT) AS missing_days,
+       CAST(coalesce(b.days, 0) AS BIGINT) AS longest_gap, b.s AS gap_start, b.e AS gap_end
+FROM lottery_series l LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.series = l.series
+WHERE l.anchor_date IS NOT NULL"""
