@@ -17,7 +17,10 @@ def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
     when a batch scan yields fewer; streams and well-split input are returned as they are."""
     if df.isStreaming:
         return df
-    target = tasks or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = tasks or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own split.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

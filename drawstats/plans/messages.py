@@ -14,7 +14,7 @@ from drawstats.operators.messages import (
     newest_version,
     rejected_records,
 )
-from drawstats.plans.analysis import draws
+from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
 from drawstats.schema import DRAW_COLUMNS
 from drawstats.sources.tables import read_messages
 
@@ -107,3 +107,10 @@ ARRIVAL_LAG_SQL = DECODED_MESSAGES_CTE + """, lags AS (
 )
 SELECT series, CAST(count(*) AS BIGINT) AS messages, min(lag) AS min_lag_days, max(lag) AS max_lag_days
 FROM lags GROUP BY series"""
+
+COMBINE_DRAWS_SQL = LOADED_HISTORY_SQL.rstrip() + "," + DECODED_MESSAGES_CTE.replace("WITH raw AS", " raw AS", 1) + """
+SELECT series, draw_date, special, prize1, prize2, prize3, prize4, prize5, prize6, prize7, 'history' AS source
+FROM draws
+UNION ALL
+SELECT series, draw_date, special, prize1, prize2, prize3, prize4, prize5, prize6, prize7, 'messages' AS source
+FROM ingested"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+from drawstats.plans.messages import DECODED_MESSAGES_CTE
 from drawstats.schema import DRAW_COLUMNS
 from drawstats.session import run_folder
 from drawstats.sources.files import read_result_csv, results_as_rows
@@ -111,3 +112,33 @@ def daily_new_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/draws").select("page_id", "series", *DRAW_COLUMNS)
 
 
+
+
+# --- SQL statements of the final results, over the stored records ------------
+
+STREAM_FREQUENCY_2_SQL = DECODED_MESSAGES_CTE + """
+SELECT right(special, 2) AS number, CAST(count(*) AS BIGINT) AS count
+FROM ingested WHERE special IS NOT NULL GROUP BY 1"""
+
+STREAM_FREQUENCY_3_SQL = DECODED_MESSAGES_CTE + """
+SELECT right(special, 3) AS number, CAST(count(*) AS BIGINT) AS count
+FROM ingested WHERE special IS NOT NULL GROUP BY 1"""
+
+STREAM_LATEST_100_SQL = DECODED_MESSAGES_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY draw_date DESC, special ASC NULLS LAST) AS INTEGER) AS rank,
+       draw_date AS date, special AS number
+FROM ingested QUALIFY rank <= 100"""
+
+STREAM_PARITY_SQL = DECODED_MESSAGES_CTE + """, counts AS (
+  SELECT CAST(count(*) FILTER (WHERE CAST(right(special, 2) AS HUGEINT) % 2 = 1) AS BIGINT) AS odd_count,
+         CAST(count(*) FILTER (WHERE CAST(right(special, 2) AS HUGEINT) % 2 = 0) AS BIGINT) AS even_count
+  FROM ingested WHERE special IS NOT NULL
+)
+SELECT odd_count + even_count AS total, odd_count, even_count,
+       CASE WHEN odd_count + even_count > 0 THEN odd_count * 100.0 / (odd_count + even_count) END::DOUBLE AS odd_pct,
+       100.0 - CASE WHEN odd_count + even_count > 0 THEN odd_count * 100.0 / (odd_count + even_count) END::DOUBLE
+         AS even_pct
+FROM counts"""
+
+STREAM_SERIES_COUNTS_SQL = DECODED_MESSAGES_CTE + """
+SELECT series, CAST(count(*) AS BIGINT) AS draws FROM ingested GROUP BY series"""

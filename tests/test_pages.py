@@ -164,3 +164,56 @@ def test_first_draw_skips_pages_without_draws(spark):
     assert [(r.page_id, r.draw_date, r.special) for r in first] == [("a", dt.date(2026, 3, 2), "00")]
     assert extract_draws(pages).count() == 2
     assert misaligned(draw_lists(pages)).count() == 0
+
+
+def test_backfill_and_first_draws_match_brute_force(spark, sf_dir, stored_pages):
+    meta = {r[0]: r[1:] for r in duckdb.connect().execute(
+        f"SELECT page_id, series, http_status FROM read_parquet('{sf_dir}/result_pages.parquet')").fetchall()}
+    want_history, want_first = [], []
+    for pid, html in stored_pages:
+        draws, sizes = brute_force_draws(pid, html)
+        if draws:
+            want_first.append(tuple(v for i, v in enumerate(draws[0]) if i != 1))
+        series, status = meta[pid]
+        if status == 200 and min(sizes) == max(sizes):
+            want_history += [(series, *d[2:], pid, d[1]) for d in draws if d[2] is not None]
+    got_history = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                          for r in P.backfill_pages_to_history(spark, sf_dir).collect()), key=repr)
+    assert got_history == sorted(want_history, key=repr)
+    got_first = sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                        for r in P.first_draw_per_page(spark, sf_dir).collect()), key=repr)
+    assert got_first == sorted(want_first, key=repr)
+
+
+def test_parity_labels_match_decimal_rounding(spark, sf_dir):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from drawstats.plans import analysis as A
+    share = A.parity_share(spark, sf_dir).first()
+    labels = A.parity_labels(spark, sf_dir).first()
+
+    def label(x):
+        return f"{Decimal(repr(x)).quantize(Decimal('0.01'), rounding=ROUND_HALF_EVEN)}%"
+
+    assert (labels.odd_label, labels.even_label) == (label(share.odd_pct), label(share.even_pct))
+
+
+def test_reconcile_keeps_the_newest_message_version(spark, sf_dir):
+    from drawstats.operators.messages import ingest_messages
+    from drawstats.plans import analysis as A
+    from drawstats.plans import messages as M
+    from drawstats.sources.tables import read_messages
+    new = ingest_messages(read_messages(spark, sf_dir), keep=("partition", "offset", "timestamp")).where(
+        "series IS NOT NULL").collect()
+    newest = {}
+    for r in new:
+        key = (r.series, r.draw_date)
+        if key not in newest or (r.timestamp, r.partition, r.offset) > newest[key][0]:
+            newest[key] = ((r.timestamp, r.partition, r.offset), r)
+    old_keys = {(r.series, r.draw_date) for r in A.load_wire_history(spark, sf_dir).select(
+        "series", "draw_date").distinct().collect()}
+    out = {(r.series, r.draw_date): r for r in M.reconcile_history(spark, sf_dir).collect()}
+    assert set(out) == old_keys | set(newest)
+    for key, (_, r) in newest.items():
+        assert out[key].source == "new" and out[key].special == r.special and out[key].prize3 == r.prize3
+    assert all(out[k].source == "old" for k in old_keys - set(newest))
