@@ -48,24 +48,31 @@ def encode_draws(draws: DataFrame, key: str | None = "series") -> DataFrame:
     return draws.select(key_col.alias("key"), value.alias("value"))
 
 
-def decoded_value(value: str = "value") -> Column:
-    """Struct of the nine wire fields plus ``corrupt``, decoded from a binary JSON value.
+def parsed_value(value: str = "value") -> Column:
+    """The binary JSON value parsed once into the nine wire fields and a corrupt-record column."""
+    return F.from_json(F.col(value).cast("string"), _DECODE_SCHEMA, _STRICT_JSON)
+
+
+def decoded_fields(parsed: str = "parsed", text: str = "text") -> list[Column]:
+    """The nine wire fields and ``corrupt`` from a parsed value and its text.
 
     ``corrupt`` is true when the value is not a single JSON object (truncated,
     empty, ``null``, an array, plain text); its fields are then all NULL.  A
     JSON string field gives the string, a number its JSON text, a JSON null or
     a missing field NULL; other fields are ignored.
     """
-    text = F.col(value).cast("string")
-    parsed = F.from_json(text, _DECODE_SCHEMA, _STRICT_JSON)
-    is_object = (F.json_object_keys(text).isNotNull() & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                 & text.rlike(r"\}\s*\z"))
+    p = F.col(parsed)
+    is_object = p.isNotNull() & p[_CORRUPT].isNull() & F.col(text).rlike(r"\}\s*\z")
     corrupt = ~F.coalesce(is_object, F.lit(False))
-    fields = [F.when(~corrupt, parsed[f]).alias(f) for f in WIRE_FIELDS]
-    return F.struct(*fields, corrupt.alias("corrupt"))
+    return [F.when(~corrupt, p[f]).alias(f) for f in WIRE_FIELDS] + [corrupt.alias("corrupt")]
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per broker record: ``keep`` columns, series (key as UTF-8), nine wire fields, corrupt."""
-    return messages.select(*keep, F.col("key").cast("string").alias("series"),
-                           decoded_value().alias("w")).select(*keep, "series", "w.*")
+    """One row per broker record: ``keep`` columns, series (key as UTF-8), nine wire fields, corrupt.
+
+    Each value is parsed once: the parsed struct is its own projection, which
+    the optimizer keeps apart rather than repeating the parse per field.
+    """
+    parsed = messages.select(*keep, F.col("key").cast("string").alias("series"),
+                             F.col("value").cast("string").alias("text"), parsed_value().alias("parsed"))
+    return parsed.select(*keep, "series", *decoded_fields())
