@@ -16,6 +16,8 @@ from drawstats.schema import TIERS
 
 SEL = [("div", "id", "rs_0_0")]
 
+# The markup below is made up for the tests.
+
 
 @pytest.mark.parametrize("html,want", [
     ('<div id="rs_0_0"><b>00</b>007</div>', ["00007"]),
@@ -34,7 +36,7 @@ def test_element_rules(html, want):
     assert element_texts(html, SEL) == [want]
 
 
-class _Reference(HTMLParser):
+class _StdlibExtractor(HTMLParser):
     """Straightforward extractor on the standard library's tokenizer."""
 
     def __init__(self, selectors):
@@ -80,8 +82,8 @@ class _Reference(HTMLParser):
                 b.append(data)
 
 
-def reference_lists(html, selectors):
-    p = _Reference(selectors)
+def stdlib_lists(html, selectors):
+    p = _StdlibExtractor(selectors)
     p.feed(html)
     p.close()
     while p.open:
@@ -105,7 +107,7 @@ def _date(text):
 
 
 def brute_force_draws(page_id, html):
-    lists = reference_lists(html, draw_selectors())
+    lists = stdlib_lists(html, draw_selectors())
     n = min(len(x) for x in lists)
     out = []
     for k in range(n):
@@ -141,12 +143,12 @@ def test_page_counts_and_misaligned_match_brute_force(spark, sf_dir, stored_page
 
 def test_elements_and_tier_match_brute_force(spark, sf_dir, stored_pages):
     want = sorted((pid, k, t) for pid, html in stored_pages
-                  for k, t in enumerate(reference_lists(html, SEL)[0]))
+                  for k, t in enumerate(stdlib_lists(html, SEL)[0]))
     assert sorted(tuple(r) for r in P.extract_elements(spark, sf_dir).collect()) == want
     tier3 = [("div", "id", f"rs_3_{s}") for s in range(6)]
     want3 = []
     for pid, html in stored_pages:
-        lists = reference_lists(html, tier3)
+        lists = stdlib_lists(html, tier3)
         for k in range(min(len(x) for x in lists)):
             want3.append((pid, k, tuple(_clean(lists[s][k]) for s in range(6))))
     got3 = sorted((r.page_id, r.pos, tuple(r.numbers)) for r in P.extract_tier(spark, sf_dir).collect())
