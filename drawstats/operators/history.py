@@ -71,9 +71,16 @@ def draw_count(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def draws_on(draws: DataFrame, day: str | dt.date | Column) -> DataFrame:
-    """Draws dated ``day``, compared as dates, so every text form of the day matches."""
+    """Draws dated ``day``, compared as dates, so every text form of the day matches.
+
+    On a history table partitioned by ``year`` the year is matched too, so
+    the scan reads one year's files.
+    """
     target = day if isinstance(day, Column) else F.to_date(F.lit(str(day)))
-    return draws.where(F.col("draw_date") == target)
+    cond = F.col("draw_date") == target
+    if "year" in draws.columns:
+        cond = cond & (F.col("year") == F.year(target))
+    return draws.where(cond)
 
 
 def combine_draws(history: DataFrame, new: DataFrame, dedupe: bool = False) -> DataFrame:

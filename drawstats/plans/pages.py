@@ -21,6 +21,7 @@ from drawstats.operators.pages import (
 )
 from drawstats.schema import DRAW_COLUMNS
 from drawstats.session import run_folder
+from drawstats.sources.files import with_year
 from drawstats.sources.tables import read_pages
 
 
@@ -76,7 +77,7 @@ def daily_new_draw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_backfill_pages(pages: DataFrame, history_path: str, quarantine_path: str,
                         counts_path: str | None = None) -> None:
-    """Append the well-formed draws of fetched pages to the typed history.
+    """Append the well-formed draws of fetched pages to the typed history (partitioned by draw year).
 
     Successful pages only.  Draws of misaligned pages and undated draws go to
     the quarantine table instead, with the reason; the draw count of every
@@ -89,7 +90,8 @@ def load_backfill_pages(pages: DataFrame, history_path: str, quarantine_path: st
     try:
         draws = draws_from_lists(lists, keep=keep + ("aligned",))
         good = draws.where(F.col("aligned") & F.col("draw_date").isNotNull())
-        good.select("series", *DRAW_COLUMNS, "page_id", "pos").write.mode("append").parquet(history_path)
+        (with_year(good.select("series", *DRAW_COLUMNS, "page_id", "pos"))
+         .write.mode("append").partitionBy("year").parquet(history_path))
         reason = F.when(~F.col("aligned"), F.lit("misaligned_page")).otherwise(F.lit("undated_draw"))
         bad = draws.where(~F.col("aligned") | F.col("draw_date").isNull())
         bad.select("series", *DRAW_COLUMNS, "page_id", "pos", reason.alias("reason")).write.mode(
@@ -105,7 +107,7 @@ def backfill_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "backfill_pages_to_history")
     load_backfill_pages(read_pages(spark, data_dir), f"{folder}/history", f"{folder}/quarantine",
                         f"{folder}/page_counts")
-    return spark.read.parquet(f"{folder}/history")
+    return spark.read.parquet(f"{folder}/history").select("series", *DRAW_COLUMNS, "page_id", "pos")
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:

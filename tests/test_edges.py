@@ -277,3 +277,15 @@ def test_page_files_are_read_whole(spark):
         f.write(f'<span id="result_date">Thứ sáu ngày 01-03-2024</span>\n{cells}')
     draws = extract_draws(read_page_files(spark, folder)).collect()
     assert len(draws) == 1 and draws[0].special == "100" and draws[0].draw_date == dt.date(2024, 3, 1)
+
+
+def test_year_partitioned_history_prunes_day_lookups(spark, dirty):
+    from drawstats.operators.history import draws_on
+    from drawstats.sources.files import append_draws, read_draws
+    folder = tempfile.mkdtemp(prefix="drawstats-typed-")
+    append_draws(load_wire_history(dirty), folder)
+    stored = read_draws(spark, folder)
+    picked = draws_on(stored, "2024-03-01")
+    assert [r.special for r in picked.collect()] == ["00007"]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "2024" in plan
