@@ -154,3 +154,21 @@ def gap_report(series: DataFrame, draws: DataFrame) -> DataFrame:
     return out.select("series", F.coalesce("missing_days", F.lit(0)).cast("bigint").alias("missing_days"),
                       F.coalesce("g.longest_gap", F.lit(0)).cast("bigint").alias("longest_gap"),
                       F.col("g.gap_start").alias("gap_start"), F.col("g.gap_end").alias("gap_end"))
+
+
+def recent_days(draws: DataFrame, days: int) -> DataFrame:
+    """Each series' ``days`` newest distinct draw days (series, draw_date).
+
+    Ranked over distinct days only, so a window partition holds at most one
+    row per calendar day of a series, however many rows the day has.
+    """
+    distinct_days = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct()
+    newest = Window.partitionBy("series").orderBy(F.col("draw_date").desc())
+    return distinct_days.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= days).drop("_n")
+
+
+def recent_ending_frequency(draws: DataFrame, days: int = 30, width: int = 2) -> DataFrame:
+    """Ending frequencies per series over its ``days`` newest draw days (all rows of those days)."""
+    from drawstats.operators.frequency import ending_frequency
+    recent = draws.join(recent_days(draws, days), list(DRAW_KEY), "left_semi")
+    return ending_frequency(recent, width, by=("series",))

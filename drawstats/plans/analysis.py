@@ -459,3 +459,18 @@ SELECT g.series, g.number, s.last_date, CAST(coalesce(k.newer, g.total) AS BIGIN
 FROM grid g
 LEFT JOIN seen s ON s.series = g.series AND s.number = g.number
 LEFT JOIN ranked k ON k.series = g.series AND k.draw_date = s.last_date"""
+
+
+def recent_ending_frequency(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Two-digit ending frequencies of every series over its 30 newest draw days: the recent trend."""
+    from drawstats.operators.history import recent_ending_frequency as recent
+    return recent(draws(spark, data_dir), days, 2)
+
+
+RECENT_ENDING_FREQUENCY_SQL = LOADED_HISTORY_SQL + """, recent AS (
+  SELECT series, draw_date FROM (SELECT DISTINCT series, draw_date FROM draws)
+  QUALIFY row_number() OVER (PARTITION BY series ORDER BY draw_date DESC) <= 30
+)
+SELECT d.series, right(d.special, 2) AS number, CAST(count(*) AS BIGINT) AS count
+FROM draws d SEMI JOIN recent r ON r.series = d.series AND r.draw_date = d.draw_date
+WHERE d.special IS NOT NULL GROUP BY 1, 2"""
