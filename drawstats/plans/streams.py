@@ -11,9 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from drawstats.plans.messages import DECODED_MESSAGES_CTE
-from drawstats.schema import DRAW_COLUMNS
+from drawstats.schema import DRAW_COLUMNS, LATEST_SCHEMA, RESULTS_SCHEMA
 from drawstats.session import run_folder
 from drawstats.sources.files import read_result_csv, results_as_rows
 from drawstats.sources.tables import read_history_stream, read_messages, read_pages
@@ -27,11 +26,21 @@ def _finish(query) -> None:
     query.awaitTermination()
 
 
+def _empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """A batch DataFrame with no rows and the stream's columns."""
+    return spark.createDataFrame([], stream.schema)
+
+
 def _running(spark: SparkSession, data_dir: str, name: str, aggregate_of, finish=None) -> DataFrame:
+    """Run a running aggregate to the end of the input; with no input at all, the result over no draws."""
     folder = run_folder(spark, name)
     draws = J.stream_draws(read_messages(spark, data_dir, streaming=True))
     _finish(J.start_running(aggregate_of(draws), f"{folder}/result", f"{folder}/checkpoint", CATCH_UP, finish))
-    return J.read_running(spark, f"{folder}/result")
+    result = J.read_running(spark, f"{folder}/result")
+    if result is None:
+        empty = aggregate_of(_empty_like(spark, draws))
+        result = finish(empty) if finish else empty
+    return result
 
 
 def ingest_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,8 @@ def stream_latest_100(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_latest_100")
     draws = J.stream_draws(read_messages(spark, data_dir, streaming=True))
     _finish(J.start_running_latest(draws, f"{folder}/result", f"{folder}/checkpoint", 100, trigger=CATCH_UP))
-    return J.read_running(spark, f"{folder}/result")
+    result = J.read_running(spark, f"{folder}/result")
+    return result if result is not None else spark.createDataFrame([], LATEST_SCHEMA)
 
 
 def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +103,8 @@ def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
                             f"{folder}/checkpoint", trigger=CATCH_UP)
     _finish(query)
     version = store.committed_version(spark, f"{folder}/results")
+    if version is None:
+        return spark.createDataFrame([], RESULTS_SCHEMA)
     return results_as_rows(read_result_csv(spark, store.version_path(f"{folder}/results", version)))
 
 

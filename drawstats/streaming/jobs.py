@@ -176,11 +176,13 @@ def start_refresh(raw_history: DataFrame, out_root: str, quarantine_path: str, c
                 latest_rows = latest_rows.unionByName(previous["latest"].select(
                     F.col("date").alias("draw_date"), F.col("number").alias("special")))
             freq3 = freq3.persist(StorageLevel.MEMORY_AND_DISK)
-            tables = {"latest": latest_draws(latest_rows, n), "2digit": frequency_2_from_3(freq3),
-                      "3digit": freq3}
-            write_result_csv(tables, store.version_path(out_root, epoch))
-            store.commit(spark, out_root, epoch)
-            freq3.unpersist()
+            try:
+                tables = {"latest": latest_draws(latest_rows, n), "2digit": frequency_2_from_3(freq3),
+                          "3digit": freq3}
+                write_result_csv(tables, store.version_path(out_root, epoch))
+                store.commit(spark, out_root, epoch)
+            finally:
+                freq3.unpersist()
         finally:
             batch.unpersist()
 

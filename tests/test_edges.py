@@ -289,3 +289,17 @@ def test_year_partitioned_history_prunes_day_lookups(spark, dirty):
     assert [r.special for r in picked.collect()] == ["00007"]
     plan = picked._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "2024" in plan
+
+
+def test_streams_over_no_input_give_empty_results(spark):
+    from drawstats.plans import streams as S
+    folder = tempfile.mkdtemp(prefix="drawstats-empty-")
+    # made-up empty tables with the stored layouts
+    _messages(spark, ["{}"]).limit(0).withColumn("topic", F.lit("t")).withColumn(
+        "timestampType", F.lit(0)).write.parquet(os.path.join(folder, "draw_messages.parquet"))
+    spark.createDataFrame([], RAW_HISTORY_SCHEMA).write.parquet(os.path.join(folder, "draw_history.parquet"))
+    share = S.stream_parity(spark, folder).collect()
+    assert [(r.total, r.odd_pct) for r in share] == [(0, None)]
+    assert S.stream_frequency_2(spark, folder).count() == 0
+    assert S.stream_latest_100(spark, folder).count() == 0
+    assert S.refresh_results(spark, folder).count() == 0
