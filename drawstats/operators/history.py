@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drawstats.functions.columns import parse_wire_date
 from drawstats.schema import DRAW_COLUMNS
 
 DRAW_KEY = ("series", "draw_date")
@@ -54,15 +55,29 @@ def missing_draw_days(series: DataFrame, draws: DataFrame) -> DataFrame:
     return expected_draw_days(series).join(present, on=list(DRAW_KEY), how="left_anti")
 
 
-def series_overview(series: DataFrame, draws: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Per series: display name, stored rows, rejected rows, first and last valid day."""
-    loaded = draws.groupBy("series").agg(F.count(F.lit(1)).alias("rows"), F.min("draw_date").alias("first_date"),
-                                         F.max("draw_date").alias("last_date"))
-    rejected = rejects.groupBy("series").agg(F.count(F.lit(1)).alias("rejects"))
-    names = series.select("series", "name")
-    joined = names.join(loaded, "series", "full_outer").join(rejected, "series", "full_outer")
-    return joined.select("series", "name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-                         F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"), "first_date", "last_date")
+def series_overview(series: DataFrame, raw_history: DataFrame) -> DataFrame:
+    """Per series: display name, stored rows, rejected rows, first and last valid day.
+
+    One pass over the raw history counts loaded and rejected rows together in
+    a hash aggregate (partial per task, then final).  The series settings are
+    then unioned in and a second aggregate over at most two rows per series
+    attaches the name, so no join is needed and series missing from either
+    side still appear.
+    """
+    day = parse_wire_date("ngay")
+    counted = (raw_history.select("series", day.alias("draw_date"))
+               .groupBy("series")
+               .agg(F.count("draw_date").alias("rows"), F.count_if(F.col("draw_date").isNull()).alias("rejects"),
+                    F.min("draw_date").alias("first_date"), F.max("draw_date").alias("last_date"))
+               .select("series", F.lit(None).cast("string").alias("name"), "rows", "rejects", "first_date",
+                       "last_date"))
+    names = series.select("series", "name", F.lit(0).cast("bigint").alias("rows"),
+                          F.lit(0).cast("bigint").alias("rejects"), F.lit(None).cast("date").alias("first_date"),
+                          F.lit(None).cast("date").alias("last_date"))
+    return (counted.unionByName(names).groupBy("series")
+            .agg(F.max("name").alias("name"), F.sum("rows").cast("bigint").alias("rows"),
+                 F.sum("rejects").cast("bigint").alias("rejects"), F.min("first_date").alias("first_date"),
+                 F.max("last_date").alias("last_date")))
 
 
 def draw_count(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from drawstats.operators import backfill as B
 from drawstats.operators import history as H
-from drawstats.operators.load import history_rejects
 from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
 from drawstats.sources.tables import read_raw_history, read_table
 
@@ -59,8 +58,7 @@ WHERE (e.dow = 7 OR isodow(e.draw_date) - 1 = e.dow)
 
 def series_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: name, stored rows, rejected rows, first and last valid draw day."""
-    raw = read_raw_history(spark, data_dir)
-    return H.series_overview(_series(spark, data_dir), draws(spark, data_dir), history_rejects(raw))
+    return H.series_overview(_series(spark, data_dir), read_raw_history(spark, data_dir))
 
 
 SERIES_OVERVIEW_SQL = LOADED_HISTORY_SQL + """, ids AS (
