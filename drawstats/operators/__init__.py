@@ -1,0 +1 @@
+"""DataFrame operators: loading, frequencies, rankings, parity, history upkeep, pages and messages."""

@@ -1,0 +1 @@
+"""Readers and writers: stored Parquet tables, CSV exchange formats, saved pages and the broker."""
