@@ -187,3 +187,17 @@ def recent_ending_frequency(draws: DataFrame, days: int = 30, width: int = 2) ->
     from drawstats.operators.frequency import ending_frequency
     recent = draws.join(recent_days(draws, days), list(DRAW_KEY), "left_semi")
     return ending_frequency(recent, width, by=("series",))
+
+
+def shared_specials(draws: DataFrame) -> DataFrame:
+    """Days on which more than one series drew the same special prize.
+
+    Distinct series days first (resends collapse map-side), then one
+    aggregate per (day, special); only the count and the first and last
+    series code are kept, never the list of series.
+    """
+    keyed = draws.where(F.col("special").isNotNull()).select("draw_date", "special", "series").distinct()
+    groups = keyed.groupBy("draw_date", "special").agg(
+        F.count(F.lit(1)).alias("series_count"), F.min("series").alias("first_series"),
+        F.max("series").alias("last_series"))
+    return groups.where(F.col("series_count") > 1)

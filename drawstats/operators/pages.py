@@ -225,13 +225,14 @@ def draw_lists(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFram
         (F.array_min("sizes") == F.array_max("sizes")).alias("aligned"))
 
 
-def _draw_struct(k: Column) -> Column:
+def draw_at(k: Column) -> Column:
+    """Draw ``k`` of a page as a struct: entry k of each of the 28 ``lists``, dated and cleaned."""
     lists = F.col("lists")
     fields = [k.alias("pos"),
               parse_wire_date(date_token(F.get(F.get(lists, 0), k))).alias("draw_date"),
               clean_number(F.get(F.get(lists, 1), k)).alias("special")]
     index = 2
-    for (tier, _, _, slots), col in zip(TIERS[1:], PRIZE_COLUMNS):
+    for (_, _, _, slots), col in zip(TIERS[1:], PRIZE_COLUMNS):
         fields.append(F.array(*[clean_number(F.get(F.get(lists, index + s), k)) for s in range(slots)]).alias(col))
         index += slots
     return F.struct(*fields)
@@ -239,7 +240,7 @@ def _draw_struct(k: Column) -> Column:
 
 def draws_from_lists(lists: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per page and position k, pairing entry k of all 28 lists."""
-    rows = F.transform(_positions(F.col("draws")), _draw_struct)
+    rows = F.transform(_positions(F.col("draws")), draw_at)
     return lists.select(*keep, F.inline(rows)).select(*keep, F.col("pos").cast("int"), "draw_date", "special",
                                                       *PRIZE_COLUMNS)
 

@@ -474,3 +474,34 @@ RECENT_ENDING_FREQUENCY_SQL = LOADED_HISTORY_SQL + """, recent AS (
 SELECT d.series, right(d.special, 2) AS number, CAST(count(*) AS BIGINT) AS count
 FROM draws d SEMI JOIN recent r ON r.series = d.series AND r.draw_date = d.draw_date
 WHERE d.special IS NOT NULL GROUP BY 1, 2"""
+
+
+# --- all-number and cross-series views ------------------------------------------------
+
+def tier_ending_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-digit endings over all 27 numbers of every draw, per series and calendar year."""
+    by = ("series", "year")
+    return slot_ending_frequency(draws(spark, data_dir).withColumn("year", F.year("draw_date")), 2, by)
+
+
+TIER_ENDING_FREQUENCY_SQL = LOADED_HISTORY_SQL + """, numbers AS (
+  SELECT series, CAST(year(draw_date) AS INTEGER) AS year, special AS n FROM draws
+  UNION ALL
+  SELECT series, CAST(year(draw_date) AS INTEGER), unnest(list_concat(coalesce(prize1, []), coalesce(prize2, []),
+      coalesce(prize3, []), coalesce(prize4, []), coalesce(prize5, []), coalesce(prize6, []), coalesce(prize7, [])))
+  FROM draws
+)
+SELECT series, year, right(n, 2) AS number, CAST(count(*) AS BIGINT) AS count
+FROM numbers WHERE n IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+def shared_specials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which two or more series drew the same special prize: likely copied or mis-keyed results."""
+    from drawstats.operators.history import shared_specials as shared
+    return shared(draws(spark, data_dir))
+
+
+SHARED_SPECIALS_SQL = LOADED_HISTORY_SQL + """
+SELECT draw_date, special, CAST(count(DISTINCT series) AS BIGINT) AS series_count,
+       min(series) AS first_series, max(series) AS last_series
+FROM draws WHERE special IS NOT NULL GROUP BY draw_date, special HAVING count(DISTINCT series) > 1"""

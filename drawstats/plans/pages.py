@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.operators.pages import (
-    _draw_struct,
+    draw_at,
     draw_lists,
     draws_from_lists,
     extract_elements as element_rows,
@@ -53,7 +53,7 @@ def misaligned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_draws(lists: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """The draw at position 0 of every page that has one; pages without draws are skipped."""
-    first = lists.where(F.col("draws") > 0).select(*keep, _draw_struct(F.lit(0)).alias("d"))
+    first = lists.where(F.col("draws") > 0).select(*keep, draw_at(F.lit(0)).alias("d"))
     return first.select(*keep, *[F.col(f"d.{c}").alias(c) for c in DRAW_COLUMNS])
 
 
