@@ -303,3 +303,30 @@ def test_streams_over_no_input_give_empty_results(spark):
     assert S.stream_frequency_2(spark, folder).count() == 0
     assert S.stream_latest_100(spark, folder).count() == 0
     assert S.refresh_results(spark, folder).count() == 0
+
+
+def test_refresh_from_appended_wire_csv(spark, sf_dir):
+    from drawstats.plans import analysis as A
+    from drawstats.plans.results import RESULT_TABLES_SQL, read_result_tables
+    from drawstats.sources.files import append_draws, read_draws
+    from tests.conftest import sql_rows
+    import duckdb
+    history = A.load_wire_history(spark, sf_dir)
+    folder = tempfile.mkdtemp(prefix="drawstats-wire-")
+    work = tempfile.mkdtemp(prefix="drawstats-refresh-")
+    older = history.where(F.col("draw_date") < "2020-01-01")
+    append_draws(older, f"{folder}/wire", fmt="csv")
+
+    def refresh():
+        stream = read_draws(spark, f"{folder}/wire", fmt="csv", streaming=True)
+        J.start_refresh(stream, f"{work}/results", f"{work}/quarantine", f"{work}/ck",
+                        trigger={"availableNow": True}).awaitTermination()
+
+    refresh()
+    newer = history.exceptAll(older)
+    append_draws(newer.distinct(), f"{folder}/wire", fmt="csv")            # a second file
+    append_draws(newer.exceptAll(newer.distinct()), f"{folder}/wire", fmt="csv")  # and the repeats
+    refresh()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW draw_history AS SELECT * FROM read_parquet('{sf_dir}/draw_history.parquet')")
+    assert rows_of(read_result_tables(spark, f"{work}/results")) == sql_rows(con, RESULT_TABLES_SQL)
