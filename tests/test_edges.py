@@ -330,3 +330,16 @@ def test_refresh_from_appended_wire_csv(spark, sf_dir):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW draw_history AS SELECT * FROM read_parquet('{sf_dir}/draw_history.parquet')")
     assert rows_of(read_result_tables(spark, f"{work}/results")) == sql_rows(con, RESULT_TABLES_SQL)
+
+
+def test_compaction_keeps_every_row(spark, sf_dir):
+    from drawstats.plans import streams as S
+    from drawstats.sources.files import compact_draws, read_draws
+    from drawstats.session import checkpoint_root
+    ingested = S.ingest_messages_stream(spark, sf_dir)
+    source = ingested.inputFiles()[0].rsplit("/epoch=", 1)[0]
+    target = os.path.join(tempfile.mkdtemp(prefix="drawstats-compact-"), "history")
+    compact_draws(spark, source, target, partitions=4)
+    compacted = read_draws(spark, target).drop("year")
+    assert rows_of(compacted.select(*ingested.columns)) == rows_of(ingested)
+    assert checkpoint_root(spark)
