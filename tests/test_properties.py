@@ -63,3 +63,48 @@ def test_tiers_round_trip_through_wire_text(spark, tiers_data):
     df = spark.createDataFrame([(t,) for t in tiers_data], "t array<string>")
     back = df.select(unpack_tier(pack_tier("t")).alias("t")).collect()
     assert [r.t for r in back] == tiers_data
+
+
+def test_only_ascii_digits_are_numbers(spark):
+    from drawstats.functions.columns import clean_number
+    samples = ["00007", "½", "١٢٣", " 12", "12 ", "12\n", "", "null", "...", "1.5", "-3", "007"]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [r[0] for r in df.select(clean_number("s")).collect()]
+    assert got == ["00007"] + [None] * 10 + ["007"]
+
+
+draws_strategy = st.lists(st.tuples(
+    st.dates(dt.date(1995, 1, 1), dt.date(2026, 12, 31)),
+    st.lists(st.text("0123456789", min_size=1, max_size=5), min_size=27, max_size=27)), min_size=0, max_size=6)
+
+
+def render_page(draws, decoys: bool) -> str:
+    """A made-up result page: one table per draw, cells in tier order, with decoys when asked."""
+    from drawstats.schema import slot_ids
+    parts = ["<!DOCTYPE html><html><body>"]
+    if decoys:
+        parts.append('<!-- <span id="result_date">Thứ hai ngày 01-01-2000</span><div id="rs_0_0">1</div> -->')
+        parts.append("<script>var t = '<div id=\"rs_1_0\">2</div>';</script>")
+    for day, numbers in draws:
+        parts.append(f'<table><tr><td><span id="result_date">Thứ hai ngày {day.day}-{day.month}-{day.year}</span>'
+                     "</td></tr>")
+        for (tier, slot), number in zip(slot_ids(), numbers):
+            cell = f"<b>{number[:1]}</b>{number[1:]}" if decoys and slot == 0 else number
+            parts.append(f'<tr><td id="rs_{tier}_{slot}">x</td><td><div id="rs_{tier}_{slot}" class="n">'
+                         f"{cell}</div></td></tr>")
+        parts.append("</table>")
+    parts.append("</body></html>")
+    return "".join(parts)
+
+
+@FAST
+@given(draws_strategy, st.booleans())
+def test_draws_round_trip_through_html(spark, draws, decoys):
+    from drawstats.operators.pages import extract_draws
+    pages = spark.createDataFrame([("p", render_page(draws, decoys))], "page_id string, html string")
+    got = extract_draws(pages).orderBy("pos").collect()
+    assert len(got) == len(draws)
+    for row, (day, numbers) in zip(got, draws):
+        flat = [row.special] + [n for c in ("prize1", "prize2", "prize3", "prize4", "prize5", "prize6", "prize7")
+                                for n in row[c]]
+        assert row.draw_date == day and flat == numbers
