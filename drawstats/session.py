@@ -15,9 +15,11 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Settings for a session running these jobs.  Result pages are large (hundreds
-# of kilobytes each), so Arrow batches to the HTML parser are kept small.
+# Settings for a session running these jobs (batch jobs need no web UI).
+# Result pages are large (hundreds of kilobytes each), so Arrow batches to the
+# HTML parser are kept small.
 RECOMMENDED_CONF = {
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
