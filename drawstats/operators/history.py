@@ -201,3 +201,27 @@ def shared_specials(draws: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("series_count"), F.min("series").alias("first_series"),
         F.max("series").alias("last_series"))
     return groups.where(F.col("series_count") > 1)
+
+
+def ending_streaks(draws: DataFrame, width: int = 2) -> DataFrame:
+    """Per series and ending: the longest run of consecutive draw days on which it came up.
+
+    An ending comes up on a day when any of the day's 27 numbers ends with
+    it.  Draw days are numbered per series; along a run, day number minus the
+    ending's own count of days is constant (gaps and islands).  Windows run
+    over one series' days or one (series, ending), bounded by the calendar.
+    Of equally long runs the most recent is reported.
+    """
+    from drawstats.operators.frequency import all_numbers
+    days = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct()
+    numbered = days.withColumn("idx", F.row_number().over(Window.partitionBy("series").orderBy("draw_date")))
+    seen = (all_numbers(draws.where(F.col("draw_date").isNotNull()), by=DRAW_KEY)
+            .select(*DRAW_KEY, F.right("number", F.lit(width)).alias("number")).distinct()
+            .join(numbered, list(DRAW_KEY)))
+    runs = seen.withColumn("island", F.col("idx") - F.row_number().over(
+        Window.partitionBy("series", "number").orderBy("idx")))
+    lengths = runs.groupBy("series", "number", "island").agg(F.count(F.lit(1)).alias("days"),
+                                                             F.max("draw_date").alias("streak_end"))
+    best = lengths.groupBy("series", "number").agg(F.max(F.struct("days", "streak_end")).alias("best"))
+    return best.select("series", "number", F.col("best.days").cast("bigint").alias("longest_streak"),
+                       F.col("best.streak_end").alias("streak_end"))

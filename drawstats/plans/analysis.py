@@ -505,3 +505,42 @@ SHARED_SPECIALS_SQL = LOADED_HISTORY_SQL + """
 SELECT draw_date, special, CAST(count(DISTINCT series) AS BIGINT) AS series_count,
        min(series) AS first_series, max(series) AS last_series
 FROM draws WHERE special IS NOT NULL GROUP BY draw_date, special HAVING count(DISTINCT series) > 1"""
+
+
+def weekday_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-digit special-prize ending frequencies per weekday of the draw (0 Monday to 6 Sunday)."""
+    by_weekday = draws(spark, data_dir).withColumn("weekday", F.weekday("draw_date"))
+    return ending_frequency(by_weekday, 2, by=("weekday",))
+
+
+WEEKDAY_FREQUENCY_SQL = LOADED_HISTORY_SQL + """
+SELECT CAST(isodow(draw_date) - 1 AS INTEGER) AS weekday, right(special, 2) AS number, CAST(count(*) AS BIGINT) AS count
+FROM draws WHERE special IS NOT NULL GROUP BY 1, 2"""
+
+
+def ending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and two-digit ending, the longest run of consecutive draw days it came up (any of 27 numbers)."""
+    from drawstats.operators.history import ending_streaks as streaks
+    return streaks(draws(spark, data_dir), 2)
+
+
+ENDING_STREAKS_SQL = LOADED_HISTORY_SQL + """, numbered AS (
+  SELECT series, draw_date, row_number() OVER (PARTITION BY series ORDER BY draw_date) AS idx
+  FROM (SELECT DISTINCT series, draw_date FROM draws)
+), numbers AS (
+  SELECT series, draw_date, special AS n FROM draws
+  UNION ALL
+  SELECT series, draw_date, unnest(list_concat(coalesce(prize1, []), coalesce(prize2, []), coalesce(prize3, []),
+      coalesce(prize4, []), coalesce(prize5, []), coalesce(prize6, []), coalesce(prize7, []))) FROM draws
+), seen AS (
+  SELECT DISTINCT n.series, right(n.n, 2) AS number, n.draw_date, d.idx
+  FROM numbers n JOIN numbered d ON d.series = n.series AND d.draw_date = n.draw_date
+  WHERE n.n IS NOT NULL
+), runs AS (
+  SELECT series, number, idx - row_number() OVER (PARTITION BY series, number ORDER BY idx) AS island, draw_date
+  FROM seen
+), lengths AS (
+  SELECT series, number, island, count(*) AS days, max(draw_date) AS streak_end FROM runs GROUP BY ALL
+)
+SELECT series, number, CAST(days AS BIGINT) AS longest_streak, streak_end FROM lengths
+QUALIFY row_number() OVER (PARTITION BY series, number ORDER BY days DESC, streak_end DESC) = 1"""
