@@ -9,10 +9,9 @@ fields instead of stopping the job.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from drawstats.functions.columns import clean_number, parse_wire_date, unpack_tier
-from drawstats.schema import DATE_FIELD, DRAW_COLUMNS, PRIZE_COLUMNS, SPECIAL_FIELD, TIER_FIELDS
+from drawstats.schema import DATE_FIELD, PRIZE_COLUMNS, SPECIAL_FIELD, TIER_FIELDS
 
 
 def typed_draw_columns() -> list[Column]:
@@ -37,12 +36,4 @@ def load_wire_history(raw: DataFrame, keep: tuple[str, ...] = ("series",)) -> Da
 
 def history_rejects(raw: DataFrame) -> DataFrame:
     """Raw records whose day is not valid (NULL, ISO, impossible dates, header lines)."""
-    return raw.where(~wire_date_is_valid() | F.col(DATE_FIELD).isNull()).select("series", DATE_FIELD, SPECIAL_FIELD)
-
-
-def split_loaded(raw: DataFrame, keep: tuple[str, ...] = ("series",)) -> tuple[DataFrame, DataFrame]:
-    """Both sides of loading at once: (typed draws, rejected raw rows)."""
-    return load_wire_history(raw, keep), history_rejects(raw)
-
-
-DRAW_OUTPUT = ("series",) + DRAW_COLUMNS
+    return raw.where(~wire_date_is_valid()).select("series", DATE_FIELD, SPECIAL_FIELD)

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from drawstats.operators.partitioning import spread
 from drawstats.schema import RAW_HISTORY_SCHEMA
 
-PAGE_COLUMNS = ("page_id", "series", "request_date", "request_count", "dow", "fetched_at", "http_status", "html")
-MESSAGE_COLUMNS = ("partition", "offset", "key", "value", "topic", "timestamp", "timestampType")
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -9,8 +9,6 @@ streaming checkpoint makes the whole refresh exactly-once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -53,12 +51,3 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
     if fmt == "csv":
         return reader.option("header", True).csv(path)
     return reader.format(fmt).load(path)
-
-
-def versioned_writer(root: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function publishing each micro-batch's result as a version."""
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        publish(batch, root, epoch, fmt)
-
-    return write

@@ -343,3 +343,9 @@ def test_compaction_keeps_every_row(spark, sf_dir):
     compacted = read_draws(spark, target).drop("year")
     assert rows_of(compacted.select(*ingested.columns)) == rows_of(ingested)
     assert checkpoint_root(spark)
+
+
+def test_sorted_frequency_orders_by_ending(spark, dirty):
+    from drawstats.operators.frequency import sorted_frequency
+    ordered = sorted_frequency(ending_frequency(load_wire_history(dirty), 2)).collect()
+    assert [r.number for r in ordered] == ["00", "07", "09", "10"]
