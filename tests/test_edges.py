@@ -164,15 +164,16 @@ def _wire(day, special="00007", **extra):
 
 def test_decoding_dirty_messages(spark):
     values = ["{bad", "", "null", "[]", _wire("01-03-2024")[:40], "plain text",
+              _wire("01-03-2024") + _wire("02-03-2024"), _wire("01-03-2024") + ", {}", _wire("01-03-2024") + " x",
               '{"ngay": "01-03-2024", "dacbiet": 4093, "series": "xx"}',
               '{"ngay": "01-03-2024", "dacbiet": null}', _wire("31-02-2024"), _wire("1-3-2024")]
     decoded = decode_messages(_messages(spark, values)).orderBy("offset").collect()
-    assert [r.corrupt for r in decoded] == [True] * 6 + [False] * 4
-    assert all(r.ngay is None for r in decoded[:6])
-    assert decoded[6].dacbiet == "4093" and decoded[6].giainhat is None
-    assert decoded[7].dacbiet is None
+    assert [r.corrupt for r in decoded] == [True] * 9 + [False] * 4
+    assert all(r.ngay is None for r in decoded[:9])
+    assert decoded[9].dacbiet == "4093" and decoded[9].giainhat is None
+    assert decoded[10].dacbiet is None
     reasons = rejected_records(decoded_records(_messages(spark, values))).orderBy("offset").collect()
-    assert [r.reason for r in reasons] == ["corrupt"] * 6 + ["bad_date"]
+    assert [r.reason for r in reasons] == ["corrupt"] * 9 + ["bad_date"]
     loaded = ingest_messages(_messages(spark, values)).orderBy("offset").collect()
     assert [(r.draw_date, r.special) for r in loaded] == [
         (dt.date(2024, 3, 1), "4093"), (dt.date(2024, 3, 1), None), (dt.date(2024, 3, 1), "00007")]
