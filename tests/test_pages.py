@@ -219,3 +219,17 @@ def test_reconcile_keeps_the_newest_message_version(spark, sf_dir):
     for key, (_, r) in newest.items():
         assert out[key].source == "new" and out[key].special == r.special and out[key].prize3 == r.prize3
     assert all(out[k].source == "old" for k in old_keys - set(newest))
+
+
+def test_missing_cell_shifts_values_and_flags_the_page(spark):
+    # made-up page: three draws, the first lacks its rs_3_2 cell
+    def block(day, k, skip=None):
+        cells = "".join(f'<div id="rs_{t}_{s}">{k}{t}{s}</div>' for t, _, _, n in TIERS for s in range(n)
+                        if (t, s) != skip)
+        return f'<span id="result_date">Thứ hai ngày {day}</span>{cells}'
+    html = block("03-03-2024", 1, skip=(3, 2)) + block("02-03-2024", 2) + block("01-03-2024", 3)
+    pages = spark.createDataFrame([("p", html)], "page_id string, html string")
+    draws = extract_draws(pages).orderBy("pos").collect()
+    assert len(draws) == 2
+    assert draws[0].prize3 == ["130", "131", "232", "133", "134", "135"]  # shifted from the second draw
+    assert misaligned(draw_lists(pages)).collect()[0][1:] == (2, 3)
