@@ -25,3 +25,9 @@ def write_kafka(records: DataFrame, servers: str, topic: str, checkpoint: str |
                 .option("topic", topic).option("checkpointLocation", checkpoint).start())
     records.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
     return None
+
+
+def publish_draws(draws: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Publish typed draws to ``topic`` as wire JSON values keyed by series (batch or stream)."""
+    from drawstats.functions.wire import encode_draws
+    return write_kafka(encode_draws(draws), servers, topic, checkpoint)
