@@ -225,3 +225,31 @@ def ending_streaks(draws: DataFrame, width: int = 2) -> DataFrame:
     best = lengths.groupBy("series", "number").agg(F.max(F.struct("days", "streak_end")).alias("best"))
     return best.select("series", "number", F.col("best.days").cast("bigint").alias("longest_streak"),
                        F.col("best.streak_end").alias("streak_end"))
+
+
+def repeat_gaps(draws: DataFrame, width: int = 2) -> DataFrame:
+    """Per series: how many draw days pass between consecutive appearances of the same special ending.
+
+    Draw days are numbered per series; for each (series, ending) the gap is
+    the difference to the previous day it came up (a window over one
+    ending's days, bounded by the calendar).  Counted per gap length.
+    """
+    days = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct()
+    numbered = days.withColumn("idx", F.row_number().over(Window.partitionBy("series").orderBy("draw_date")))
+    seen = (draws.where(F.col("special").isNotNull() & F.col("draw_date").isNotNull())
+            .select(*DRAW_KEY, F.right("special", F.lit(width)).alias("number")).distinct()
+            .join(numbered, list(DRAW_KEY)))
+    gaps = seen.withColumn("gap", F.col("idx") - F.lag("idx").over(
+        Window.partitionBy("series", "number").orderBy("idx")))
+    return (gaps.where(F.col("gap").isNotNull()).groupBy("series", F.col("gap").cast("int").alias("gap"))
+            .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def off_schedule_draws(series: DataFrame, draws: DataFrame) -> DataFrame:
+    """Stored draw days on weekdays a weekly series does not draw (0 Monday to 6 Sunday), with their rows."""
+    weekly = series.where(F.col("dow") != 7).select("series", "dow")
+    per_day = draws.where(F.col("draw_date").isNotNull()).groupBy(*DRAW_KEY).agg(F.count(F.lit(1)).alias("rows"))
+    joined = per_day.join(weekly, "series")
+    return joined.where(F.weekday("draw_date") != F.col("dow")).select(
+        *DRAW_KEY, F.weekday("draw_date").alias("weekday"), F.col("dow").alias("draw_weekday"),
+        F.col("rows").cast("bigint"))

@@ -154,3 +154,35 @@ SELECT l.series, CAST(coalesce(b.missing_days, 0) AS BIGINT) AS missing_days,
        CAST(coalesce(b.days, 0) AS BIGINT) AS longest_gap, b.s AS gap_start, b.e AS gap_end
 FROM lottery_series l LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON b.series = l.series
 WHERE l.anchor_date IS NOT NULL"""
+
+
+def repeat_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how many draw days pass between repeats of the same two-digit special ending."""
+    return H.repeat_gaps(draws(spark, data_dir), 2)
+
+
+REPEAT_GAP_DISTRIBUTION_SQL = LOADED_HISTORY_SQL + """, numbered AS (
+  SELECT series, draw_date, row_number() OVER (PARTITION BY series ORDER BY draw_date) AS idx
+  FROM (SELECT DISTINCT series, draw_date FROM draws)
+), seen AS (
+  SELECT DISTINCT d.series, d.draw_date, right(d.special, 2) AS number, n.idx
+  FROM draws d JOIN numbered n ON n.series = d.series AND n.draw_date = d.draw_date
+  WHERE d.special IS NOT NULL
+), gaps AS (
+  SELECT series, idx - lag(idx) OVER (PARTITION BY series, number ORDER BY idx) AS gap FROM seen
+)
+SELECT series, CAST(gap AS INTEGER) AS gap, CAST(count(*) AS BIGINT) AS occurrences
+FROM gaps WHERE gap IS NOT NULL GROUP BY 1, 2"""
+
+
+def series_calendar_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored draw days of weekly series that fall on a weekday the series does not draw."""
+    return H.off_schedule_draws(_series(spark, data_dir), draws(spark, data_dir))
+
+
+SERIES_CALENDAR_CHECK_SQL = LOADED_HISTORY_SQL + """
+SELECT d.series, d.draw_date, CAST(isodow(d.draw_date) - 1 AS INTEGER) AS weekday, s.dow AS draw_weekday,
+       CAST(count(*) AS BIGINT) AS rows
+FROM draws d JOIN lottery_series s ON s.series = d.series
+WHERE s.dow <> 7 AND isodow(d.draw_date) - 1 <> s.dow
+GROUP BY 1, 2, 3, 4"""
