@@ -132,3 +132,32 @@ def fetch_summary(pages: DataFrame) -> DataFrame:
 def page_fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch bookkeeping per series and request kind: pages, requests, retries, failures, empty pages, draws."""
     return fetch_summary(read_pages(spark, data_dir))
+
+
+def publish_latency(pages: DataFrame, series: DataFrame) -> DataFrame:
+    """Per series and draw day: the first daily fetch that showed the complete draw, and its delay.
+
+    Daily fetches fill in gradually after the draw time ('...' cells are
+    NULL).  A draw is complete when the special and every slot are numbers.
+    Only fetches showing the fetch day's own draw count.  ``latency_minutes``
+    is the time from the series' draw time to that fetch, on the fetch
+    clock.  Pages are parsed once, then one aggregate per series day.
+    """
+    from drawstats.functions.columns import clock_micros, time_of_day_micros
+    keep = ("page_id", "series", "fetched_at")
+    daily = pages.where((F.col("request_count") == 1) & (F.col("http_status") == 200))
+    first = first_draws(draw_lists(daily, keep=keep), keep=keep)
+    complete = F.col("special").isNotNull()
+    for c in DRAW_COLUMNS[2:]:
+        complete = complete & F.forall(c, lambda x: x.isNotNull())
+    shown = first.where((F.col("draw_date") == F.to_date("fetched_at")) & complete)
+    per_day = shown.groupBy("series", "draw_date").agg(F.min("fetched_at").alias("first_complete"))
+    timed = per_day.join(series.select("series", "draw_time"), "series", "left")
+    delay = (time_of_day_micros("first_complete") - clock_micros("draw_time")) / F.lit(60_000_000.0)
+    return timed.select("series", "draw_date", "first_complete", delay.alias("latency_minutes"))
+
+
+def daily_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the draw time each series' complete result first appeared in a daily fetch."""
+    from drawstats.sources.tables import read_table
+    return publish_latency(read_pages(spark, data_dir), read_table(spark, data_dir, "lottery_series"))

@@ -233,3 +233,31 @@ def test_missing_cell_shifts_values_and_flags_the_page(spark):
     assert len(draws) == 2
     assert draws[0].prize3 == ["130", "131", "232", "133", "134", "135"]  # shifted from the second draw
     assert misaligned(draw_lists(pages)).collect()[0][1:] == (2, 3)
+
+
+def test_publish_latency_matches_brute_force(spark, sf_dir, stored_pages):
+    rows = duckdb.connect().execute(
+        f"SELECT p.page_id, p.series, p.fetched_at, s.draw_time FROM read_parquet('{sf_dir}/result_pages.parquet') p "
+        f"LEFT JOIN read_parquet('{sf_dir}/lottery_series.parquet') s ON s.series = p.series "
+        f"WHERE p.request_count = 1 AND p.http_status = 200").fetchall()
+    html = dict(stored_pages)
+    best = {}
+    for pid, series, fetched, draw_time in rows:
+        draws, _ = brute_force_draws(pid, html[pid])
+        if not draws:
+            continue
+        d = draws[0]
+        numbers = [d[3]] + [n for tier in d[4:] for n in tier]
+        if d[2] != fetched.date() or any(n is None for n in numbers):
+            continue
+        key = (series, d[2])
+        if key not in best or fetched < best[key][0]:
+            best[key] = (fetched, draw_time)
+    want = []
+    for (series, day), (fetched, draw_time) in best.items():
+        h, m, s = map(int, draw_time.split(":"))
+        cut = dt.datetime.combine(day, dt.time(h, m, s))
+        want.append((series, day, fetched, round((fetched - cut).total_seconds() / 60, 6)))
+    got = [(r.series, r.draw_date, r.first_complete, round(r.latency_minutes, 6))
+           for r in P.daily_publish_latency(spark, sf_dir).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
