@@ -28,9 +28,6 @@ _STRICT_JSON = {
 }
 
 
-_STRICT_ARRAY = {k: v for k, v in _STRICT_JSON.items() if k not in ("mode", "columnNameOfCorruptRecord")}
-
-
 def wire_struct(draw_date: str = "draw_date", special: str = "special") -> Column:
     """The nine wire fields of a typed draw.
 
@@ -66,12 +63,12 @@ def decoded_fields(parsed: str = "parsed", text: str = "text") -> list[Column]:
     """
     p = F.col(parsed)
     # Spark's reader stops after the first complete value, so "{..}{..}" or
-    # "{..}, {..}" would pass as one object.  Wrapped as "[" + text + ",0]" and
-    # read as an array, a single value gives exactly two elements; two values
-    # give more, or invalid JSON.  Checked last, so only objects pay for it.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col(text), F.lit(",0]")), "array<string>", _STRICT_ARRAY)
-    is_object = (p.isNotNull() & p[_CORRUPT].isNull() & F.col(text).rlike(r"\}\s*\z")
-                 & (F.size(wrapped) == 2))
+    # "{..}, {..}" would pass as one object.  Wrapped as "[" + text + ",0]", a
+    # single value makes an array of exactly two elements; two values make
+    # more, or invalid JSON.  Counting skips nested content, and it is checked
+    # last, so only values that parsed as an object pay for it.
+    wrapped = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
+    is_object = (p.isNotNull() & p[_CORRUPT].isNull() & F.col(text).rlike(r"\}\s*\z") & (wrapped == 2))
     corrupt = ~F.coalesce(is_object, F.lit(False))
     return [F.when(~corrupt, p[f]).alias(f) for f in WIRE_FIELDS] + [corrupt.alias("corrupt")]
 
