@@ -16,6 +16,11 @@ from drawstats.functions.columns import ending
 from drawstats.schema import PRIZE_COLUMNS
 
 
+def with_endings(draws: DataFrame, widths: Sequence[int] = (2, 3), column: str = "special") -> DataFrame:
+    """Adds ``end2``, ``end3`` ...: the last characters of ``column`` for each width (shorter text whole)."""
+    return draws.select("*", *[ending(column, w).alias(f"end{w}") for w in widths])
+
+
 def ending_frequency(draws: DataFrame, width: int = 2, by: Sequence[str] = (), dense: bool = False,
                      column: str = "special") -> DataFrame:
     """How often each ``width``-digit ending of ``column`` came up.

@@ -66,8 +66,8 @@ def latest_draws(draws: DataFrame, n: int = 100, by: Sequence[str] = ()) -> Data
                          F.col("special").alias("number"))
 
 
-def recent_endings(latest: DataFrame, width: int = 2, n: int = 6) -> DataFrame:
-    """The first ``n`` rows of a latest table as display dates and padded endings."""
+def recent_endings(latest: DataFrame, width: int = 2, n: int = 6, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``n`` rows of a latest table (per ``by`` group) as display dates and padded endings."""
     return (latest.where(F.col("rank") <= n)
-            .select("rank", format_date("date", "display").alias("date_text"),
+            .select(*by, "rank", format_date("date", "display").alias("date_text"),
                     pad_number(ending("number", width), width).alias("ending")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.functions.columns import ending
-from drawstats.operators.frequency import ending_frequency, slot_ending_frequency, slot_null_counts
+from drawstats.operators.frequency import ending_frequency, slot_ending_frequency, slot_null_counts, with_endings
 from drawstats.operators.load import history_rejects as reject_rows
 from drawstats.operators.load import load_wire_history as load_rows
 from drawstats.operators.parity import parity_counts as count_parity
@@ -84,8 +84,7 @@ HISTORY_REJECTS_SQL = LOADED_HISTORY_SQL + "SELECT series, ngay, dacbiet FROM pa
 
 def draw_endings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each draw's date, special prize and the special's last two and three digits."""
-    return draws(spark, data_dir).select("series", "draw_date", "special", ending("special", 2).alias("end2"),
-                                         ending("special", 3).alias("end3"))
+    return with_endings(draws(spark, data_dir).select("series", "draw_date", "special"), (2, 3))
 
 
 DRAW_ENDINGS_SQL = LOADED_HISTORY_SQL + """

@@ -350,3 +350,10 @@ def test_sorted_frequency_orders_by_ending(spark, dirty):
     from drawstats.operators.frequency import sorted_frequency
     ordered = sorted_frequency(ending_frequency(load_wire_history(dirty), 2)).collect()
     assert [r.number for r in ordered] == ["00", "07", "09", "10"]
+
+
+def test_recent_endings_per_series(spark, dirty):
+    history = load_wire_history(dirty).unionByName(load_wire_history(dirty).withColumn("series", F.lit("hn")))
+    recent = recent_endings(latest_draws(history, 2, by=("series",)), 2, 2, by=("series",)).collect()
+    assert sorted((r.series, r.rank, r.ending) for r in recent) == [
+        ("hn", 1, "10"), ("hn", 2, "07"), ("mb", 1, "10"), ("mb", 2, "07")]
