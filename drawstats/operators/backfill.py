@@ -15,8 +15,15 @@ from drawstats.functions.columns import last_draw_day as draw_day_at
 from drawstats.functions.columns import parse_wire_date
 
 
-def backfill_windows(series: DataFrame) -> DataFrame:
-    """One row per planned request: series, window, start_date, end_date, count, dow."""
+def backfill_windows(series: DataFrame, years: int = 30, page_days: int = 300, dow: int = 7) -> DataFrame:
+    """One row per planned request: series, window, start_date, end_date, count, dow.
+
+    ``years``, ``page_days`` and ``dow`` apply to series whose table has no
+    such column or a NULL in it.
+    """
+    for name, default in (("years", years), ("page_days", page_days), ("dow", dow)):
+        value = F.coalesce(F.col(name), F.lit(default)) if name in series.columns else F.lit(default)
+        series = series.withColumn(name, value)
     planned = series.where(F.col("anchor_date").isNotNull() & (F.col("page_days") > 0) & (F.col("years") > 0))
     n = F.ceil(F.col("years") * 365 / F.col("page_days")).cast("int")
     windows = planned.select("series", "anchor_date", "page_days", "dow",

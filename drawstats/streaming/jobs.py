@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from drawstats.functions.columns import is_odd
 from drawstats.functions.wire import encode_draws
 from drawstats.operators.frequency import ending_frequency
+from drawstats.operators.history import draws_on
 from drawstats.operators.load import history_rejects, load_wire_history
 from drawstats.operators.messages import decoded_records, loaded_draws, rejected_records
 from drawstats.operators.pages import extract_draws
@@ -205,16 +206,21 @@ def start_page_extraction(pages: DataFrame, path: str, checkpoint: str,
 
 def start_daily_publish(pages: DataFrame, draws_path: str, checkpoint: str, topic_path: str | None = None,
                         servers: str | None = None, topic: str | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None, day: str | None = None) -> StreamingQuery:
     """Publish the newest draw of each daily fetch when it is dated the day of the fetch.
 
     Accepted draws are written to ``draws_path`` and published as one
     message keyed by series: to the broker when ``servers`` and ``topic`` are
-    given, else as (key, value) records under ``topic_path``.  Each page is
-    processed once across restarts.
+    given, else as (key, value) records under ``topic_path``.  With ``day``
+    (``yyyy-MM-dd``) only draws of that day are published.  Each page is
+    processed once across restarts; a replayed batch may publish its
+    messages to a broker again.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        batch = daily_candidates(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        accepted = daily_candidates(spread(batch))
+        if day:
+            accepted = draws_on(accepted, day)
+        batch = accepted.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             batch.write.mode("overwrite").parquet(_epoch_path(draws_path, epoch))
             records = encode_draws(batch)
