@@ -363,4 +363,4 @@ def test_backfill_defaults_fill_missing_settings(spark):
     series = spark.createDataFrame([("mb", dt.date(2022, 7, 24))], "series string, anchor_date date")
     windows = backfill_windows(series, years=1, page_days=100).orderBy("window").collect()
     assert len(windows) == 4 and (windows[-1].start_date, windows[-1].end_date) == (dt.date(2021, 6, 20), dt.date(2021, 9, 27))
-    assert {w.dow for w in windows} == {7} and {w.count for w in windows} == {100}
+    assert {w.dow for w in windows} == {7} and {w["count"] for w in windows} == {100}
