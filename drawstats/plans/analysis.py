@@ -215,22 +215,30 @@ def _ranked(spark: SparkSession, data_dir: str, width: int, order: str, ties: st
 
 
 def most_frequent_2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six two-digit endings that came up most often (the dashboard's top list)."""
+    """The six two-digit endings that came up most often (the dashboard's top list).
+
+    Count descending; equal counts by the ending's value written without
+    leading zeros, compared as text, descending ('9' before '80' before '100').
+    """
     return _ranked(spark, data_dir, 2, "most")
 
 
 def most_frequent_3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six three-digit endings that came up most often."""
+    """The six three-digit endings that came up most often; ties as in ``most_frequent_2``."""
     return _ranked(spark, data_dir, 3, "most")
 
 
 def least_frequent_2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six two-digit endings that came up least often among those seen."""
+    """The six two-digit endings that came up least often among those seen.
+
+    Count ascending; equal counts by the ending's value without leading zeros,
+    compared as text, ascending ('100' before '80' before '9').
+    """
     return _ranked(spark, data_dir, 2, "least")
 
 
 def least_frequent_3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six three-digit endings that came up least often among those seen."""
+    """The six three-digit endings that came up least often among those seen; ties as in ``least_frequent_2``."""
     return _ranked(spark, data_dir, 3, "least")
 
 
