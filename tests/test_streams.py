@@ -4,7 +4,6 @@ neither lose nor repeat input."""
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -73,8 +72,7 @@ def landing(sf_dir):
     table = pq.read_table(os.path.join(sf_dir, "draw_messages.parquet"))
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), os.path.join(folder, "part-0.parquet"))
-    yield folder, table, half
-    shutil.rmtree(folder)
+    return folder, table, half
 
 
 def test_restart_neither_loses_nor_repeats(spark, landing):
@@ -102,4 +100,3 @@ def test_restart_neither_loses_nor_repeats(spark, landing):
     assert rows_of(loaded.drop("timestamp")) == rows_of(ingest_messages(everything))
     from drawstats.operators.frequency import ending_frequency
     assert rows_of(J.read_running(spark, f"{work}/freq")) == rows_of(ending_frequency(ingest_messages(everything), 2))
-    shutil.rmtree(work)
