@@ -161,3 +161,16 @@ def daily_publish_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the draw time each series' complete result first appeared in a daily fetch."""
     from drawstats.sources.tables import read_table
     return publish_latency(read_pages(spark, data_dir), read_table(spark, data_dir, "lottery_series"))
+
+
+def draw_time_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month: days with a complete daily fetch and the median delay after the draw time.
+
+    A month whose median grows flags a series whose publication slips.  The
+    median is exact: a group holds at most one value per day of the month.
+    """
+    from drawstats.sources.tables import read_table
+    latency = publish_latency(read_pages(spark, data_dir), read_table(spark, data_dir, "lottery_series"))
+    monthly = latency.groupBy("series", F.date_trunc("month", "draw_date").cast("date").alias("month"))
+    return monthly.agg(F.count(F.lit(1)).alias("days"),
+                       F.median("latency_minutes").alias("median_latency_minutes"))

@@ -261,3 +261,15 @@ def test_publish_latency_matches_brute_force(spark, sf_dir, stored_pages):
     got = [(r.series, r.draw_date, r.first_complete, round(r.latency_minutes, 6))
            for r in P.daily_publish_latency(spark, sf_dir).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_draw_time_drift_is_the_monthly_median(spark, sf_dir):
+    import statistics
+    latency = P.daily_publish_latency(spark, sf_dir).collect()
+    groups = {}
+    for r in latency:
+        groups.setdefault((r.series, r.draw_date.replace(day=1)), []).append(r.latency_minutes)
+    want = sorted((s, m, len(v), round(statistics.median(v), 6)) for (s, m), v in groups.items())
+    got = sorted((r.series, r.month, r.days, round(r.median_latency_minutes, 6))
+                 for r in P.draw_time_drift(spark, sf_dir).collect())
+    assert got == want
