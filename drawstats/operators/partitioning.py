@@ -24,3 +24,19 @@ def spread(df: DataFrame, tasks: int | None = None) -> DataFrame:
         # Sessions without RDD access (Spark Connect) keep the scan's own split.
         return df
     return df if current >= target else df.repartition(target)
+
+
+def spread_stream(stream: DataFrame, stored: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Round-robin a file stream over the cores when its stored table scans in fewer tasks.
+
+    ``stored`` is a batch scan of the same files; when it yields fewer
+    partitions than cores (a table kept as one row group), each micro-batch
+    would otherwise be decoded in one task.  Well-split sources are returned
+    as they are.
+    """
+    try:
+        target = tasks or stream.sparkSession.sparkContext.defaultParallelism
+        current = stored.rdd.getNumPartitions()
+    except Exception:
+        return stream
+    return stream if current >= target else stream.repartition(target)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drawstats.operators.partitioning import spread
+from drawstats.operators.partitioning import spread, spread_stream
 from drawstats.schema import RAW_HISTORY_SCHEMA
 
 def table_path(data_dir: str, name: str) -> str:
@@ -56,10 +56,10 @@ def read_pages(spark: SparkSession, data_dir: str, streaming: bool = False) -> D
 
 def read_messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """Records of the draw topic in the layout a broker source returns."""
+    stored = read_table(spark, data_dir, "draw_messages")
     if not streaming:
-        return spread(read_table(spark, data_dir, "draw_messages"))
-    schema = read_table(spark, data_dir, "draw_messages").schema
-    return stream_table(spark, data_dir, "draw_messages", schema)
+        return spread(stored)
+    return spread_stream(stream_table(spark, data_dir, "draw_messages", stored.schema), stored)
 
 
 def read_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
