@@ -163,7 +163,7 @@ def start_refresh(raw_history: DataFrame, out_root: str, quarantine_path: str, c
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             history_rejects(batch).write.mode("overwrite").parquet(_epoch_path(quarantine_path, epoch))
             draws = load_wire_history(batch)
