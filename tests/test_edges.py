@@ -364,3 +364,28 @@ def test_backfill_defaults_fill_missing_settings(spark):
     windows = backfill_windows(series, years=1, page_days=100).orderBy("window").collect()
     assert len(windows) == 4 and (windows[-1].start_date, windows[-1].end_date) == (dt.date(2021, 6, 20), dt.date(2021, 9, 27))
     assert {w.dow for w in windows} == {7} and {w["count"] for w in windows} == {100}
+
+
+def test_streaming_extraction_from_landed_page_files(spark):
+    from drawstats.schema import TIERS
+    from drawstats.sources.tables import read_page_files
+    landing = tempfile.mkdtemp(prefix="drawstats-landing-")
+    work = tempfile.mkdtemp(prefix="drawstats-pages-")
+
+    def land(name, day, k):
+        # a made-up saved page with one draw
+        cells = "".join(f'<div id="rs_{t}_{s}">{k}{t}{s}</div>' for t, _, _, n in TIERS for s in range(n))
+        with open(os.path.join(landing, name), "w") as f:
+            f.write(f'<span id="result_date">Thứ hai ngày {day}</span>{cells}')
+
+    def run():
+        J.start_page_extraction(read_page_files(spark, landing, streaming=True), f"{work}/draws", f"{work}/ck",
+                                trigger={"availableNow": True}).awaitTermination()
+
+    land("a.html", "01-03-2024", 1)
+    run()
+    land("b.html", "02-03-2024", 2)
+    run()
+    run()  # nothing new: no page is extracted twice
+    rows = spark.read.parquet(f"{work}/draws").collect()
+    assert sorted((r.draw_date, r.special) for r in rows) == [(dt.date(2024, 3, 1), "100"), (dt.date(2024, 3, 2), "200")]
