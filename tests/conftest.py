@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -26,7 +25,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="drawstats-tests-")
+    # spark.checkpoint.dir is left to the installation's defaults; where it is
+    # unset, the library makes a fresh folder for a local session.
     session = (SparkSession.builder.master("local[*]")
                .appName("drawstats-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -34,7 +34,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
-               .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
