@@ -45,3 +45,14 @@ def test_rankings_are_top_n_not_full_sorts(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan
     by_series = plan_of(A.latest_by_series(spark, sf_dir))
     assert "WindowGroupLimit" in by_series
+
+
+@pytest.mark.parametrize("job", [A.overdue_endings, A.ending_streaks, A.recent_ending_frequency,
+                                 U.series_gap_report, U.repeat_gap_distribution],
+                         ids=lambda j: j.__name__)
+def test_windows_are_partitioned_by_series(spark, sf_dir, job):
+    plan = plan_of(job(spark, sf_dir))
+    windows = [line for line in plan.splitlines() if line.strip(" +-:").startswith("Window [")]
+    assert windows
+    assert all("windowspecdefinition(series" in line for line in windows)
+    assert "SinglePartition" not in plan
