@@ -1,34 +1,57 @@
 """Versioned result tables written by streaming refreshes.
 
 Each refresh writes a complete new version under ``<root>/v=<epoch>`` and
-only then records the epoch in ``<root>/commits``.  Readers take the newest
-committed version, so they never see a half-written refresh.  A replayed
-micro-batch rewrites the same version, so writes are idempotent and the
-streaming checkpoint makes the whole refresh exactly-once.
+only then records the epoch in its own folder ``<root>/commits/version=<epoch>``.
+Readers take the newest committed version, so they never see a half-written
+refresh.  A replayed micro-batch rewrites the same version, so writes are
+idempotent and the streaming checkpoint makes the whole refresh exactly-once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 
 def version_path(root: str, version: int) -> str:
     return f"{root}/v={version:020d}"
 
 
+def commit_path(root: str, version: int) -> str:
+    return f"{root}/commits/version={version}"
+
+
 def commit(spark: SparkSession, root: str, version: int) -> None:
-    """Record ``version`` as complete."""
-    spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{root}/commits")
+    """Record ``version`` as complete: one small folder per version under ``<root>/commits``."""
+    (spark.range(1).select(F.current_timestamp().alias("committed_at"))
+     .write.mode("overwrite").parquet(commit_path(root, version)))
+
+
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    """Whether ``version`` was committed, from its own folder alone."""
+    try:
+        spark.read.parquet(commit_path(root, version))
+    except AnalysisException:
+        return False
+    return True
 
 
 def committed_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest committed version (below ``before`` when given), or None."""
+    """The newest committed version (below ``before`` when given), or None.
+
+    Versions are consecutive (micro-batch ids, or one more than the last), so
+    a refresh asking for the version before its own looks at that single
+    commit first; only when it is missing are all commit records read.
+    """
+    if before is not None and before > 0 and is_committed(spark, root, before - 1):
+        return before - 1
     try:
         commits = spark.read.parquet(f"{root}/commits")
     except AnalysisException:
         return None
+    if "version" not in commits.columns:
+        return None
     if before is not None:
         commits = commits.where(F.col("version") < before)
     return commits.agg(F.max("version")).first()[0]

@@ -389,3 +389,16 @@ def test_streaming_extraction_from_landed_page_files(spark):
     run()  # nothing new: no page is extracted twice
     rows = spark.read.parquet(f"{work}/draws").collect()
     assert sorted((r.draw_date, r.special) for r in rows) == [(dt.date(2024, 3, 1), "100"), (dt.date(2024, 3, 2), "200")]
+
+
+def test_store_finds_committed_versions(spark):
+    from drawstats.streaming import store
+    root = tempfile.mkdtemp(prefix="drawstats-store-")
+    assert store.committed_version(spark, root) is None
+    for v in (0, 1, 2, 5):
+        store.publish(spark.createDataFrame([(v,)], "x int"), root, v)
+    assert store.committed_version(spark, root) == 5
+    assert store.committed_version(spark, root, before=3) == 2        # the direct lookup
+    assert store.committed_version(spark, root, before=5) == 2        # a gap: all records are read
+    assert store.read_current(spark, root).first().x == 5
+    assert store.committed_version(spark, root, before=0) is None
