@@ -402,3 +402,17 @@ def test_store_finds_committed_versions(spark):
     assert store.committed_version(spark, root, before=5) == 2        # a gap: all records are read
     assert store.read_current(spark, root).first().x == 5
     assert store.committed_version(spark, root, before=0) is None
+
+
+def test_per_series_result_tables(spark, sf_dir):
+    from drawstats.plans import analysis as A
+    from drawstats.plans.results import publish_result_tables
+    from drawstats.sources.files import read_result_csv
+    from drawstats.streaming import store
+    root = tempfile.mkdtemp(prefix="drawstats-series-results-")
+    draws = A.load_wire_history(spark, sf_dir)
+    version = publish_result_tables(draws, root, by=("series",))
+    tables = read_result_csv(spark, store.version_path(root, version), by=("series",))
+    assert rows_of(tables["2digit"].select("series", "number", "count")) == rows_of(A.ending_frequency_by_series(spark, sf_dir))
+    latest = tables["latest"].select("series", "rank", "date", "number")
+    assert rows_of(latest) == rows_of(A.latest_by_series(spark, sf_dir))
