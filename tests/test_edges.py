@@ -416,3 +416,17 @@ def test_per_series_result_tables(spark, sf_dir):
     assert rows_of(tables["2digit"].select("series", "number", "count")) == rows_of(A.ending_frequency_by_series(spark, sf_dir))
     latest = tables["latest"].select("series", "rank", "date", "number")
     assert rows_of(latest) == rows_of(A.latest_by_series(spark, sf_dir))
+
+
+def test_result_versions_can_be_read_back(spark, sf_dir):
+    from drawstats.plans import analysis as A
+    from drawstats.plans.results import publish_result_tables, read_result_tables
+    root = tempfile.mkdtemp(prefix="drawstats-versions-")
+    draws = A.load_wire_history(spark, sf_dir)
+    first = publish_result_tables(draws.where("series = 'hn'"), root)
+    second = publish_result_tables(draws, root)
+    assert (first, second) == (1, 2)
+    older = read_result_tables(spark, root, version=1).where("result = '2digit'")
+    assert older.agg(F.sum("count")).first()[0] == draws.where("series = 'hn' AND special IS NOT NULL").count()
+    assert read_result_tables(spark, root).where("result = 'latest'").count() == 100
+    assert read_result_tables(spark, root, version=7) is None
