@@ -139,7 +139,8 @@ def merge_batch(documents: DataFrame, snapshot: DataFrame, incoming: DataFrame)
                                        F.col("group_size").alias("new_size")), "digest"), "exact_copies_matched")
     sides = pairs.select("digest", F.explode(F.array("keep_id", "new_id")).alias("doc_id"))
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    same = (texts.join(sides, "doc_id").groupBy("digest")
+    # Matched ids grow with the corpus, so the join is planned as a merge at every size.
+    same = (texts.join(sides.hint("merge"), "doc_id").groupBy("digest")
             .agg((F.min("text") == F.max("text")).alias("same")).where("same").select("digest"))
     matched = stored(pairs.join(same, "digest", "left_semi"), "exact_copies_confirmed")
     merged = (snapshot.join(matched.select("digest", "new_id", "new_size"), "digest", "left")
