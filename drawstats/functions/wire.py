@@ -49,8 +49,12 @@ def encode_draws(draws: DataFrame, key: str | None = "series") -> DataFrame:
 
 
 def parsed_value(value: str = "value") -> Column:
-    """The binary JSON value parsed once into the nine wire fields and a corrupt-record column."""
-    return F.from_json(F.col(value).cast("string"), _DECODE_SCHEMA, _STRICT_JSON)
+    """The binary JSON value parsed once into the nine wire fields and a corrupt-record column.
+
+    The condition is always true.  It depends on the task, so Spark neither
+    repeats the parse per field nor copies it into filters pushed to the scan.
+    """
+    return F.from_json(F.when(F.spark_partition_id() >= 0, F.col(value).cast("string")), _DECODE_SCHEMA, _STRICT_JSON)
 
 
 def decoded_fields(parsed: str = "parsed", text: str = "text") -> list[Column]:
@@ -76,8 +80,7 @@ def decoded_fields(parsed: str = "parsed", text: str = "text") -> list[Column]:
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per broker record: ``keep`` columns, series (key as UTF-8), nine wire fields, corrupt.
 
-    Each value is parsed once: the parsed struct is its own projection, which
-    the optimizer keeps apart rather than repeating the parse per field.
+    Each value is parsed once, whatever is filtered or selected afterwards.
     """
     parsed = messages.select(*keep, F.col("key").cast("string").alias("series"),
                              F.col("value").cast("string").alias("text"), parsed_value().alias("parsed"))

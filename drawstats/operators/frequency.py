@@ -46,6 +46,12 @@ def ending_frequency(draws: DataFrame, width: int = 2, by: Sequence[str] = (), d
     return joined.select(*by, "number", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
 
 
+def frequency_of_days(days: DataFrame, width: int = 3, by: Sequence[str] = ()) -> DataFrame:
+    """Sparse ending frequencies from counts per day and special prize (``ranking.special_days``)."""
+    return (days.where(F.col("special").isNotNull()).groupBy(*by, ending("special", width).alias("number"))
+            .agg(F.sum("rows").alias("count")))
+
+
 def all_numbers(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL number of every draw: the special and every tier slot."""
     slots = F.concat(F.array("special"), *[F.coalesce(c, F.array().cast("array<string>")) for c in PRIZE_COLUMNS])

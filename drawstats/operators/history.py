@@ -10,13 +10,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.functions.columns import parse_wire_date
-from drawstats.schema import DRAW_COLUMNS
+from drawstats.schema import DRAW_COLUMNS, PRIZE_COLUMNS
+from drawstats.session import ship_package
 
 DRAW_KEY = ("series", "draw_date")
+MASK_BITS = 62  # endings that one 64-bit mask holds
 
 
 def _versions_per_day(draws: DataFrame) -> DataFrame:
@@ -203,28 +207,49 @@ def shared_specials(draws: DataFrame) -> DataFrame:
     return groups.where(F.col("series_count") > 1)
 
 
+def _longest_streaks(width: int):
+    names = [str(i).zfill(k) for k in range(width, 0, -1) for i in range(10 ** k)]
+
+    def longest(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("draw_date", ignore_index=True)
+        masks = np.stack([days[c].to_numpy(np.int64) for c in days.columns if c.startswith("mask")], axis=1)
+        seen = ((masks[:, :, None] >> np.arange(MASK_BITS)) & 1).astype(bool).reshape(len(days), -1)[:, :len(names)]
+        # Days since the ending was last absent; the newest of the greatest values wins.
+        place = np.arange(1, len(days) + 1)[:, None]
+        run = place - np.maximum.accumulate(np.where(seen, 0, place), axis=0)
+        last = len(days) - 1 - run[::-1].argmax(axis=0)
+        found = np.flatnonzero(seen.any(axis=0))
+        return pd.DataFrame({"series": days["series"].iloc[0], "number": [names[i] for i in found],
+                             "longest_streak": run[last[found], found], "streak_end": days["draw_date"].to_numpy()[last[found]]})
+    return longest
+
+
 def ending_streaks(draws: DataFrame, width: int = 2) -> DataFrame:
     """Per series and ending: the longest run of consecutive draw days on which it came up.
 
-    An ending comes up on a day when any of the day's 27 numbers ends with
-    it.  Draw days are numbered per series; along a run, day number minus the
-    ending's own count of days is constant (gaps and islands).  Windows run
-    over one series' days or one (series, ending), bounded by the calendar.
-    Of equally long runs the most recent is reported.
+    An ending comes up on a day when any of the day's 27 numbers ends with it.
+    Each row sets a bit per ending it shows, so one aggregate leaves a few masks
+    per series day, and a series' days (at most one row per calendar day) are
+    worked through together.  Of equally long runs the most recent is reported.
     """
-    from drawstats.operators.frequency import all_numbers
-    days = draws.select(*DRAW_KEY).where(F.col("draw_date").isNotNull()).distinct()
-    numbered = days.withColumn("idx", F.row_number().over(Window.partitionBy("series").orderBy("draw_date")))
-    seen = (all_numbers(draws.where(F.col("draw_date").isNotNull()), by=DRAW_KEY)
-            .select(*DRAW_KEY, F.right("number", F.lit(width)).alias("number")).distinct()
-            .join(numbered, list(DRAW_KEY)))
-    runs = seen.withColumn("island", F.col("idx") - F.row_number().over(
-        Window.partitionBy("series", "number").orderBy("idx")))
-    lengths = runs.groupBy("series", "number", "island").agg(F.count(F.lit(1)).alias("days"),
-                                                             F.max("draw_date").alias("streak_end"))
-    best = lengths.groupBy("series", "number").agg(F.max(F.struct("days", "streak_end")).alias("best"))
-    return best.select("series", "number", F.col("best.days").cast("bigint").alias("longest_streak"),
-                       F.col("best.streak_end").alias("streak_end"))
+    ship_package(draws.sparkSession)
+    # Endings of full width come first, then those of shorter numbers.
+    text = lambda number: F.right(number, F.lit(width))
+    before = F.create_map(*[F.lit(x) for k in range(width, 0, -1) for x in (k, sum(10 ** j for j in range(k + 1, width + 1)))])
+    numbers = F.concat(F.array("special"), *[F.coalesce(c, F.array().cast("array<string>")) for c in PRIZE_COLUMNS])
+    places = F.transform(F.filter(numbers, lambda x: x.isNotNull()),
+                         lambda x: text(x).cast("int") + before[F.length(text(x))])
+    total = sum(10 ** k for k in range(1, width + 1))
+
+    def mask(k: int) -> Column:
+        own = F.filter("places", lambda p: F.floor(p / MASK_BITS) == k)
+        bit = lambda p: F.call_function("shiftleft", F.lit(1).cast("bigint"), p % MASK_BITS)
+        return F.bit_or(F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, p: bits.bitwiseOR(bit(p)))).alias(f"mask{k}")
+
+    days = (draws.where(F.col("draw_date").isNotNull()).select(*DRAW_KEY, places.alias("places"))
+            .groupBy(*DRAW_KEY).agg(*[mask(k) for k in range(-(-total // MASK_BITS))]))
+    return days.groupBy("series").applyInPandas(
+        _longest_streaks(width), "series string, number string, longest_streak bigint, streak_end date")
 
 
 def repeat_gaps(draws: DataFrame, width: int = 2) -> DataFrame:

@@ -35,5 +35,5 @@ def load_wire_history(raw: DataFrame, keep: tuple[str, ...] = ("series",)) -> Da
 
 
 def history_rejects(raw: DataFrame) -> DataFrame:
-    """Raw records whose day is not valid (NULL, ISO, impossible dates, header lines)."""
-    return raw.where(~wire_date_is_valid()).select("series", DATE_FIELD, SPECIAL_FIELD)
+    """Raw records whose day is not valid (NULL, ISO, impossible dates, header lines), with all their fields."""
+    return raw.where(~wire_date_is_valid())

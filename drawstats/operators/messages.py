@@ -29,7 +29,7 @@ def loaded_draws(decoded: DataFrame, keep: tuple[str, ...] = RECORD_KEY) -> Data
 
 
 def rejected_records(decoded: DataFrame, keep: tuple[str, ...] = RECORD_KEY) -> DataFrame:
-    """Records ingestion cannot load, with the reason: ``corrupt`` or ``bad_date``."""
+    """``keep`` columns of records ingestion cannot load, with the reason: ``corrupt`` or ``bad_date``."""
     reason = F.when(F.col("corrupt"), F.lit("corrupt")).otherwise(F.lit("bad_date"))
     return decoded.where(~F.col("loaded")).select(*keep, reason.alias("reason"))
 
@@ -53,9 +53,9 @@ def newest_version(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Where new rows exist, the one whose record arrived last (timestamp, then
     partition, then offset) wins and ``source`` is ``new``; otherwise one of
-    the old versions stays, with ``source`` ``old``.  One hash aggregate with
-    ``max_by``, combined map-side, so a day repeated many times costs no
-    shuffle beyond one row per task.
+    the old versions stays, with ``source`` ``old``.  ``max_by`` is combined
+    map-side (by sorting, as whole draws are compared), so a day repeated many
+    times sends one row per task.
     """
     payload = F.struct(*DRAW_COLUMNS[1:])
     old_rows = old.select("series", "draw_date", payload.alias("draw"),

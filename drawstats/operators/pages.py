@@ -42,19 +42,22 @@ def draw_selectors() -> list[Selector]:
 # tag with double-quoted attributes, plain text and its own end tag, taken in
 # one step since most cells look like that.  Otherwise a comment (an unclosed
 # one runs to the end), a declaration or processing instruction, an end tag,
-# or a start tag whose quoted attribute values may hold '>'.  Text is what
-# lies between tokens.
+# or the name of a start tag.  Text is what lies between tokens.
 _TOKEN = re.compile(
     r"<([a-zA-Z][a-zA-Z0-9]*)((?:\s+[^\s=/>\"'<]+=\"[^\"<>&]*\")*)\s*>([^<&]*)</\1>"
-    r"|<!--.*?(?:--!?>|\Z)"
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
     r"|<[!?][^>]*>?"
     r"|</([a-zA-Z][^\s/>]*)[^>]*>?"
-    r"|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<([a-zA-Z][^\s/>]*)",
     re.S)
-_START_TAG = re.compile(r"<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG_NAME = re.compile(r"<([a-zA-Z][^\s/>]*)")
+# The rest of a start tag; quoted attribute values may hold '>'.
+_TAG_REST = re.compile(r"((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
 _SIMPLE_ATTR = re.compile(r"([^\s=/>\"'<]+)=\"([^\"]*)\"")
 _ATTR = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>", re.I) for tag in ("script", "style")}
+# Elements without markup inside: their content is no text at all, or plain text.
+_HIDDEN, _PLAIN = ("script", "style"), ("title", "textarea")
+_RAW_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.I) for tag in _HIDDEN + _PLAIN}
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -75,9 +78,11 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
     regard to case, the attribute value exactly.  An element's text is all
     its descendant text joined, untrimmed, with character references decoded;
     comments and script or style content are not text, and markup inside
-    comments, scripts and attribute values is never an element.  An end tag
-    closes the most recent open element of its name and any left open inside
-    it; a stray end tag is ignored.  A NULL page has no elements.
+    comments, scripts, titles, text areas and attribute values is never an
+    element.  An end tag closes the most recent open element of its name and any
+    left open inside it; a stray end tag is ignored.  A '<' with no '>' behind it
+    is text; once a quote is never closed, quotes no longer protect a '>'.  Time
+    is linear in the length of the page.  A NULL page has no elements.
     """
     found: list[list[str]] = [[] for _ in selectors]
     if html is None:
@@ -96,29 +101,30 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
             _, captures = open_.pop()
             for i, j, pieces in captures:
                 found[i][j] = "".join(pieces)
-                active.remove(pieces)
+            # The innermost element's captures are the newest ones.
+            del active[len(active) - len(captures):]
+
+    def add_text(text: str) -> None:
+        if active and text:
+            text = unescape(text) if "&" in text else text
+            for pieces in active:
+                pieces.append(text)
 
     pos = 0
     n = len(html)
+    last_end, quotes = html.rfind(">"), True
     while pos < n:
         m = _TOKEN.search(html, pos)
         stop = m.start() if m else n
-        if active and stop > pos:
-            text = html[pos:stop]
-            if "&" in text:
-                text = unescape(text)
-            for pieces in active:
-                pieces.append(text)
+        add_text(html[pos:stop])
         if not m:
             break
         pos = m.end()
-        simple, simple_attrs, simple_text, end_name, start_name, attr_text = m.groups()
+        simple, simple_attrs, simple_text, end_name, start_name = m.groups()
         if simple is not None:
             name = simple.lower()
             if name not in _RAW_END and name not in _VOID:
-                text = simple_text
-                if "&" in text:
-                    text = unescape(text)
+                text = unescape(simple_text) if "&" in simple_text else simple_text
                 for pieces in active:
                     pieces.append(text)
                 wanted = by_tag.get(name)
@@ -129,9 +135,8 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
                             found[i].append(text)
                 continue
             # Raw-text and void elements take the general path.
-            m = _START_TAG.match(html, m.start())
-            pos = m.end()
-            end_name, start_name, attr_text = None, m.group(1), m.group(2)
+            m = _TAG_NAME.match(html, m.start())
+            pos, start_name = m.end(), m.group(1)
         if end_name is not None:
             name = end_name.lower()
             for depth in range(len(open_) - 1, -1, -1):
@@ -139,6 +144,15 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
                     close(depth)
                     break
         elif start_name is not None:
+            if pos > last_end:
+                add_text(html[stop:])
+                break
+            rest = _TAG_REST.match(html, pos) if quotes else None
+            if rest:
+                attr_text, pos = rest.group(1), rest.end()
+            else:
+                quotes, end = False, html.index(">", pos)
+                attr_text, pos = html[pos:end], end + 1
             name = start_name.lower()
             captures = []
             wanted = by_tag.get(name)
@@ -152,6 +166,12 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
                         captures.append((i, len(found[i]) - 1, []))
             if name in _RAW_END:
                 raw_end = _RAW_END[name].search(html, pos)
+                if name in _PLAIN:
+                    active += [pieces for _, _, pieces in captures]
+                    add_text(html[pos:raw_end.start() if raw_end else n])
+                    for i, j, pieces in captures:
+                        found[i][j] = "".join(pieces)
+                    del active[len(active) - len(captures):]
                 pos = raw_end.end() if raw_end else n
                 continue
             if name in _VOID or attr_text.rstrip().endswith("/"):
@@ -176,6 +196,18 @@ def element_lists_udf(selectors: Sequence[Selector]):
     return element_lists.asNondeterministic()
 
 
+def element_counts_udf(selectors: Sequence[Selector]):
+    """Pandas UDF: page HTML to ``array<int>``, the number of elements of every selector."""
+    selectors = [tuple(s) for s in selectors]
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def element_counts(html: pd.Series) -> pd.Series:
+        return pd.Series([[len(found) for found in element_texts(None if pd.isna(h) else h, selectors)] for h in html],
+                         dtype=object)
+
+    return element_counts.asNondeterministic()
+
+
 def page_element_lists(pages: DataFrame, selectors: Sequence[Selector], keep: Sequence[str] = ("page_id",),
                        html: str = "html") -> DataFrame:
     """One row per page with ``lists``: the element texts of every selector."""
@@ -212,6 +244,18 @@ def extract_tier(pages: DataFrame, tier: int, slots: int | None = None,
     return lists.select(*keep, F.inline(rows)).select(*keep, F.col("pos").cast("int"), "numbers")
 
 
+def draw_counts(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """``draw_lists`` without the lists: only their lengths come back from parsing."""
+    ship_package(pages.sparkSession)
+    counted = pages.select(*keep, element_counts_udf(draw_selectors())(F.col("html")).alias("sizes"))
+    return counted.select(*keep, "sizes", *_pairing("sizes"))
+
+
+def _pairing(sizes: str) -> list[Column]:
+    shortest, longest = F.array_min(sizes), F.array_max(sizes)
+    return [shortest.alias("draws"), (shortest == longest).alias("aligned")]
+
+
 def draw_lists(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """Per page: the 28 element lists of ``draw_selectors`` and their lengths.
 
@@ -221,8 +265,7 @@ def draw_lists(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFram
     lists = page_element_lists(pages, draw_selectors(), keep)
     sizes = F.transform("lists", F.size)
     return lists.select(*keep, "lists", sizes.alias("sizes")).select(
-        *keep, "lists", "sizes", F.array_min("sizes").alias("draws"),
-        (F.array_min("sizes") == F.array_max("sizes")).alias("aligned"))
+        *keep, "lists", "sizes", *_pairing("sizes"))
 
 
 def draw_at(k: Column) -> Column:

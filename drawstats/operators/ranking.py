@@ -59,13 +59,29 @@ def latest_order() -> list[Column]:
     return [F.col("draw_date").desc(), F.col("special").asc_nulls_last()]
 
 
-def latest_draws(draws: DataFrame, n: int = 100, by: Sequence[str] = ()) -> DataFrame:
-    """The ``n`` newest draw rows as (rank, date, number); rows, not calendar days."""
-    ranked = top_n(draws.select(*by, "draw_date", "special"), latest_order(), n, by)
+def special_days(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``rows`` per (``by``,) draw day and special prize: what the latest and frequency tables are made from."""
+    return draws.groupBy(*by, "draw_date", "special").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def latest_of_days(days: DataFrame, n: int = 100, by: Sequence[str] = ()) -> DataFrame:
+    """The latest table from ``special_days``: the ``n`` newest of them hold the ``n`` newest rows."""
+    newest = top_n(days, latest_order(), n, by)
+    rows = newest.select(*by, "draw_date", "special", F.explode(F.sequence(F.lit(1), F.least("rows", F.lit(n)).cast("int"))))
+    ranked = top_n(rows, latest_order(), n, by)
     return ranked.select(*by, F.col("rank").cast("int"), F.col("draw_date").alias("date"),
                          F.col("special").alias("number"))
 
 
+def latest_draws(draws: DataFrame, n: int = 100, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` newest draw rows as (rank, date, number); rows, not calendar days.
+
+    Repeated rows are counted before anything is ranked, so what the last
+    merge sees does not grow with the number of scan tasks.
+    """
+    return latest_of_days(special_days(draws, by), n, by)
+
+
 def recent_endings(latest: DataFrame, width: int = 2, n: int = 6, by: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of a latest table (per ``by`` group) as display dates and padded endings."""
     return (latest.where(F.col("rank") <= n)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.functions.columns import ending
+from drawstats.operators.history import preview as first_rows
 from drawstats.operators.frequency import ending_frequency, slot_ending_frequency, slot_null_counts, with_endings
 from drawstats.operators.load import history_rejects as reject_rows
 from drawstats.operators.load import load_wire_history as load_rows
@@ -20,6 +21,8 @@ from drawstats.operators.parity import parity_labels as label_parity
 from drawstats.operators.parity import parity_share as share_parity
 from drawstats.operators.ranking import latest_draws, least_frequent, most_frequent, recent_endings
 from drawstats.schema import DRAW_COLUMNS
+from drawstats.session import run_folder
+from drawstats.sources.files import store_history
 from drawstats.sources.tables import read_raw_history
 
 N_RANKED = 6
@@ -65,8 +68,9 @@ WITH parsed AS (
 
 
 def load_wire_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed draws: day parsed, numbers cleaned, tiers split; invalid days rejected."""
-    return draws(spark, data_dir)
+    """Load the wire history into a new typed table, rejects set aside, and return the stored draws."""
+    folder = run_folder(spark, "load_wire_history")
+    return store_history(read_raw_history(spark, data_dir), f"{folder}/history", f"{folder}/rejects")
 
 
 LOAD_WIRE_HISTORY_SQL = LOADED_HISTORY_SQL + "SELECT * FROM draws"
@@ -74,12 +78,17 @@ LOAD_WIRE_HISTORY_SQL = LOADED_HISTORY_SQL + "SELECT * FROM draws"
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw history rows that loading rejects, for inspection and repair."""
-    return reject_rows(read_raw_history(spark, data_dir))
+    return reject_rows(read_raw_history(spark, data_dir)).select("series", "ngay", "dacbiet")
 
 
 HISTORY_REJECTS_SQL = LOADED_HISTORY_SQL + "SELECT series, ngay, dacbiet FROM parsed WHERE draw_date IS NULL"
 
 
+def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` stored history rows as they are."""
+    return first_rows(read_raw_history(spark, data_dir), n)
+
+
 # --- projections and counts --------------------------------------------------
 
 def draw_endings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +109,10 @@ DRAW_COUNT_SQL = LOADED_HISTORY_SQL + "SELECT series, CAST(count(*) AS BIGINT) A
 
 
 def draws_on_day(spark: SparkSession, data_dir: str, day: str = "2026-12-31") -> DataFrame:
-    """Draws dated ``day``, compared as dates so every text form of the day matches."""
-    return draws(spark, data_dir).where(F.col("draw_date") == F.to_date(F.lit(day)))
+    """Draws dated ``day``, in whichever of its text forms, which the Parquet reader looks for."""
+    year, month, number = day.split("-")
+    forms = {f"{d}-{m}-{year}" for d in (number, str(int(number))) for m in (month, str(int(month)))}
+    return load_rows(read_raw_history(spark, data_dir).where(F.col("ngay").isin(sorted(forms))))
 
 
 DRAWS_ON_DAY_SQL = LOADED_HISTORY_SQL + "SELECT * FROM draws WHERE draw_date = DATE '2026-12-31'"

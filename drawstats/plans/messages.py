@@ -15,8 +15,10 @@ from drawstats.operators.messages import (
     rejected_records,
 )
 from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
-from drawstats.schema import DRAW_COLUMNS
+from drawstats.schema import DRAW_COLUMNS, TIER_FIELDS, WIRE_FIELDS
+from drawstats.session import run_folder
 from drawstats.sources.tables import read_messages
+from drawstats.streaming import store
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,11 @@ def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_draws_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed draws encoded as topic records: series as key, wire JSON as value."""
-    return encode_draws(draws(spark, data_dir))
+    """Publish typed draws to a topic (series as key, wire JSON as value) and return its records.
+
+    The topic is a folder of records; ``sources.kafka.publish_draws`` sends the same ones to a broker.
+    """
+    return store.write_part(encode_draws(draws(spark, data_dir)), f"{run_folder(spark, 'publish_draws')}/topic")
 
 
 def combine_draws(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +52,14 @@ def combine_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History upserted with ingested draws: one draw per series and day, newest version winning."""
+    """History upserted with ingested draws: one draw per series and day, newest version winning.
+
+    The merged history is published as a new committed version, which is returned.
+    """
     new = ingest_messages(read_messages(spark, data_dir), keep=("partition", "offset", "timestamp"))
-    return newest_version(draws(spark, data_dir), new)
+    folder = run_folder(spark, "reconcile_history")
+    store.publish(newest_version(draws(spark, data_dir), new), folder, 0)
+    return store.read_current(spark, folder)
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +69,7 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- SQL statements of the same results -------------------------------------
 
-_FIELDS = ("ngay", "dacbiet", "giainhat", "giainhi", "giaiba", "giaitu", "giainam", "giaisau", "giaibay")
 _CLEAN = "CASE WHEN regexp_full_match({x}, '[0-9]+') THEN {x} END"
-_TIERS = ("giainhat", "giainhi", "giaiba", "giaitu", "giainam", "giaisau", "giaibay")
 
 # Records decoded: a value is loadable only when it is one JSON object.
 DECODED_MESSAGES_CTE = """
@@ -71,7 +79,7 @@ WITH raw AS (
   SELECT *, NOT coalesce(CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' END, false) AS corrupt FROM raw
 ), decoded AS (
   SELECT "partition", "offset", "timestamp", series,
-""" + ",\n".join(f"         CASE WHEN NOT corrupt THEN v->>'$.{f}' END AS {f}" for f in _FIELDS) + """,
+""" + ",\n".join(f"         CASE WHEN NOT corrupt THEN v->>'$.{f}' END AS {f}" for f in WIRE_FIELDS) + """,
          corrupt
   FROM flagged
 ), typed AS (
@@ -83,7 +91,7 @@ WITH raw AS (
   SELECT "partition", "offset", "timestamp", series, draw_date,
          """ + _CLEAN.format(x="dacbiet") + """ AS special,
 """ + ",\n".join(f"         list_transform(string_split({t}, ' '), lambda x: {_CLEAN.format(x='x')}) AS prize{k}"
-                 for k, t in enumerate(_TIERS, start=1)) + """
+                 for k, t in enumerate(TIER_FIELDS, start=1)) + """
   FROM typed WHERE draw_date IS NOT NULL
 )
 """

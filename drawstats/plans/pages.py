@@ -7,22 +7,24 @@ reach the Parquet scan before any HTML is parsed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from drawstats.operators.pages import (
     draw_at,
+    draw_counts,
     draw_lists,
     draws_from_lists,
     extract_elements as element_rows,
     extract_tier as tier_rows,
     misaligned,
 )
-from drawstats.schema import DRAW_COLUMNS
+from drawstats.schema import DRAW_COLUMNS, DRAW_FIELDS
 from drawstats.session import run_folder
 from drawstats.sources.files import with_year
 from drawstats.sources.tables import read_pages
+from drawstats.streaming import store
 
 
 def extract_elements(spark: SparkSession, data_dir: str, tag: str = "div", attr: str = "id",
@@ -43,12 +45,12 @@ def extract_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many draws each stored page yields, 0 included."""
-    return draw_lists(read_pages(spark, data_dir)).select("page_id", F.col("draws").cast("int"))
+    return draw_counts(read_pages(spark, data_dir)).select("page_id", F.col("draws").cast("int"))
 
 
 def misaligned_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose date and slot lists differ in length."""
-    return misaligned(draw_lists(read_pages(spark, data_dir)))
+    return misaligned(draw_counts(read_pages(spark, data_dir)))
 
 
 def first_draws(lists: DataFrame, keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
@@ -75,39 +77,38 @@ def daily_new_draw_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_candidates(read_pages(spark, data_dir))
 
 
-def load_backfill_pages(pages: DataFrame, history_path: str, quarantine_path: str,
-                        counts_path: str | None = None) -> None:
-    """Append the well-formed draws of fetched pages to the typed history (partitioned by draw year).
+BACKFILL_SCHEMA = T.StructType([T.StructField("series", T.StringType()), *DRAW_FIELDS,
+                                T.StructField("page_id", T.StringType()), T.StructField("pos", T.IntegerType())])
 
-    Successful pages only.  Draws of misaligned pages and undated draws go to
-    the quarantine table instead, with the reason; the draw count of every
-    page, 0 included, goes to ``counts_path`` when given.  Each page is parsed
-    once; the per-page lists are kept for the three writes and released.
+
+def load_backfill_pages(pages: DataFrame, root: str, load: str) -> None:
+    """Add the well-formed draws of fetched pages to the typed history below ``root``.
+
+    Successful pages only.  Every load has a name and its own folder in each of
+    four tables, and repeating it under that name rewrites them, so a run that
+    failed half-way neither loses nor doubles draws:
+
+    * ``parsed``: each page once, with its 28 element lists
+    * ``history``: dated draws of aligned pages
+    * ``quarantine``: misaligned pages with all their lists, and undated draws
+    * ``page_counts``: draws per page, 0 included
     """
     keep = ("page_id", "series")
-    lists = draw_lists(pages.where(F.col("http_status") == 200), keep=keep)
-    lists = lists.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        draws = draws_from_lists(lists, keep=keep + ("aligned",))
-        good = draws.where(F.col("aligned") & F.col("draw_date").isNotNull())
-        (with_year(good.select("series", *DRAW_COLUMNS, "page_id", "pos"))
-         .write.mode("append").partitionBy("year").parquet(history_path))
-        reason = F.when(~F.col("aligned"), F.lit("misaligned_page")).otherwise(F.lit("undated_draw"))
-        bad = draws.where(~F.col("aligned") | F.col("draw_date").isNull())
-        bad.select("series", *DRAW_COLUMNS, "page_id", "pos", reason.alias("reason")).write.mode(
-            "append").parquet(quarantine_path)
-        if counts_path:
-            lists.select("page_id", "series", F.col("draws").cast("int")).write.mode("append").parquet(counts_path)
-    finally:
-        lists.unpersist()
+    folder = lambda table: f"{root}/{table}/load={load}"
+    lists = store.write_part(draw_lists(pages.where(F.col("http_status") == 200), keep=keep), folder("parsed"))
+    draws = draws_from_lists(lists.where("aligned"), keep=keep).select(*BACKFILL_SCHEMA.fieldNames())
+    draws.where(F.col("draw_date").isNotNull()).write.mode("overwrite").parquet(folder("history"))
+    undated = draws.where(F.col("draw_date").isNull()).withColumn("reason", F.lit("undated_draw"))
+    whole = lists.where("NOT aligned").select(*keep, "lists", F.lit("misaligned_page").alias("reason"))
+    undated.unionByName(whole, allowMissingColumns=True).write.mode("overwrite").parquet(folder("quarantine"))
+    lists.select(*keep, F.col("draws").cast("int")).write.mode("overwrite").parquet(folder("page_counts"))
 
 
 def backfill_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the draws of fetched pages into a new typed history and return what was appended."""
     folder = run_folder(spark, "backfill_pages_to_history")
-    load_backfill_pages(read_pages(spark, data_dir), f"{folder}/history", f"{folder}/quarantine",
-                        f"{folder}/page_counts")
-    return spark.read.parquet(f"{folder}/history").select("series", *DRAW_COLUMNS, "page_id", "pos")
+    load_backfill_pages(read_pages(spark, data_dir), folder, "all")
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{folder}/history").select(*BACKFILL_SCHEMA.fieldNames())
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def fetch_summary(pages: DataFrame) -> DataFrame:
     request.  Empty pages are successful fetches that yield no draw.
     Counted per request first, then per series, both pre-aggregated.
     """
-    counted = draw_lists(pages, keep=("series", "request_date", "request_count", "http_status"))
+    counted = draw_counts(pages, keep=("series", "request_date", "request_count", "http_status"))
     ok = F.col("http_status") == 200
     per_request = counted.groupBy("series", "request_count", "request_date").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(~ok).alias("failed"),

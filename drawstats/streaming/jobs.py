@@ -16,21 +16,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from drawstats.functions.columns import is_odd
 from drawstats.functions.wire import encode_draws
-from drawstats.operators.frequency import ending_frequency
+from drawstats.operators.frequency import ending_frequency, frequency_of_days
 from drawstats.operators.history import draws_on
 from drawstats.operators.load import history_rejects, load_wire_history
 from drawstats.operators.messages import decoded_records, loaded_draws, rejected_records
 from drawstats.operators.pages import extract_draws
-from drawstats.operators.partitioning import spread
 from drawstats.operators.parity import parity_share
-from drawstats.operators.ranking import latest_draws
+from drawstats.operators.ranking import latest_draws, latest_of_days, special_days
 from drawstats.plans.analysis import frequency_2_from_3
 from drawstats.plans.pages import daily_candidates
 from drawstats.sources.files import read_result_csv, write_result_csv
@@ -60,20 +58,18 @@ def start_ingest(messages: DataFrame, history_path: str, rejects_path: str, chec
                  trigger: dict | None = None) -> StreamingQuery:
     """Decode each arriving record and append it to the typed history or the rejects.
 
-    Corrupt values and bad days go to ``rejects_path`` with the reason; the
-    consumer never stops on them.  Each micro-batch is decoded once (spread
-    over the cores when the source hands it over in fewer tasks) and written
-    under its own epoch folder, so a replayed batch rewrites the same files
-    instead of adding copies.
+    Corrupt values and bad days go to ``rejects_path`` with the reason and the
+    whole message, so they can be repaired; the consumer never stops on them.
+    Each micro-batch is written under its own epoch folder, so a replayed batch
+    rewrites the same files instead of adding copies.  The source's rate limit
+    bounds a batch; each of the two writes reads it anew and nothing is cached.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        decoded = decoded_records(spread(batch), RECORD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            loaded_draws(decoded, RECORD_COLUMNS).write.mode("overwrite").parquet(_epoch_path(history_path, epoch))
-            rejected_records(decoded).write.mode("overwrite").parquet(_epoch_path(rejects_path, epoch))
-        finally:
-            decoded.unpersist()
+        decoded = decoded_records(batch, (*RECORD_COLUMNS, "key", "value"))
+        loaded_draws(decoded, RECORD_COLUMNS).write.mode("overwrite").parquet(_epoch_path(history_path, epoch))
+        rejected_records(decoded, (*RECORD_COLUMNS, "key", "value")).write.mode("overwrite").parquet(
+            _epoch_path(rejects_path, epoch))
 
     return _start(messages.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -99,6 +95,7 @@ def start_running(aggregate: DataFrame, root: str, checkpoint: str, trigger: dic
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
+        store.refuse_old(batch.sparkSession, root, epoch)
         store.publish(finish(batch) if finish else batch, root, epoch)
 
     return _start(aggregate.writeStream.outputMode("complete").foreachBatch(write), checkpoint, trigger)
@@ -139,6 +136,7 @@ def start_running_latest(draws: DataFrame, root: str, checkpoint: str, n: int =
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        store.refuse_old(spark, root, epoch)
         version = store.committed_version(spark, root, before=epoch)
         merged = batch
         if version is not None:
@@ -155,7 +153,8 @@ def start_refresh(raw_history: DataFrame, out_root: str, quarantine_path: str, c
     """Keep the latest, 2-digit and 3-digit result tables current as wire history is appended.
 
     A micro-batch runs only when new rows arrived.  Its rows are loaded
-    (bad days go to the quarantine, never stopping the job), merged with the
+    (those with bad days go whole to the quarantine, never stopping the job),
+    counted per day and special prize, merged with the
     previous refresh's tables (three-digit counts are added, the newest ``n``
     rows re-ranked) and written as a new version of three sorted CSV tables
     with headers.  Readers take the newest committed version.
@@ -163,29 +162,19 @@ def start_refresh(raw_history: DataFrame, out_root: str, quarantine_path: str, c
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch = spread(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            history_rejects(batch).write.mode("overwrite").parquet(_epoch_path(quarantine_path, epoch))
-            draws = load_wire_history(batch)
-            freq3 = ending_frequency(draws, 3)
-            latest_rows = draws.select("draw_date", "special")
-            version = store.committed_version(spark, out_root, before=epoch)
-            if version is not None:
-                previous = read_result_csv(spark, store.version_path(out_root, version))
-                freq3 = freq3.unionByName(previous["3digit"]).groupBy("number").agg(
-                    F.sum("count").cast("bigint").alias("count"))
-                latest_rows = latest_rows.unionByName(previous["latest"].select(
-                    F.col("date").alias("draw_date"), F.col("number").alias("special")))
-            freq3 = freq3.persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                tables = {"latest": latest_draws(latest_rows, n), "2digit": frequency_2_from_3(freq3),
-                          "3digit": freq3}
-                write_result_csv(tables, store.version_path(out_root, epoch))
-                store.commit(spark, out_root, epoch)
-            finally:
-                freq3.unpersist()
-        finally:
-            batch.unpersist()
+        store.refuse_old(spark, out_root, epoch)
+        folder = store.version_path(out_root, epoch)
+        history_rejects(batch).write.mode("overwrite").parquet(_epoch_path(quarantine_path, epoch))
+        days = store.write_part(special_days(load_wire_history(batch)), f"{folder}/days")
+        freq3 = frequency_of_days(days, 3)
+        version = store.committed_version(spark, out_root, before=epoch)
+        if version is not None:
+            previous = read_result_csv(spark, store.version_path(out_root, version))
+            freq3 = freq3.unionByName(previous["3digit"]).groupBy("number").agg(F.sum("count").alias("count"))
+            days = days.unionByName(previous["latest"].select(
+                F.col("date").alias("draw_date"), F.col("number").alias("special"), F.lit(1).cast("bigint").alias("rows")))
+        write_result_csv({"latest": latest_of_days(days, n), "2digit": frequency_2_from_3(freq3), "3digit": freq3}, folder)
+        store.commit(spark, out_root, epoch)
 
     return _start(raw_history.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -194,12 +183,12 @@ def start_page_extraction(pages: DataFrame, path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Extract the draws of result pages as they land; each page is extracted once.
 
-    Each micro-batch of pages is spread over the cores before parsing and its
-    draws written under the batch's epoch folder, so a replay rewrites them.
+    Each micro-batch's draws are written under its epoch folder, so a replay
+    rewrites them.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        extract_draws(spread(batch)).write.mode("overwrite").parquet(_epoch_path(path, epoch))
+        extract_draws(batch).write.mode("overwrite").parquet(_epoch_path(path, epoch))
 
     return _start(pages.writeStream.foreachBatch(write), checkpoint, trigger)
 
@@ -217,19 +206,15 @@ def start_daily_publish(pages: DataFrame, draws_path: str, checkpoint: str, topi
     messages to a broker again.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        accepted = daily_candidates(spread(batch))
+        accepted = daily_candidates(batch)
         if day:
             accepted = draws_on(accepted, day)
-        batch = accepted.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            batch.write.mode("overwrite").parquet(_epoch_path(draws_path, epoch))
-            records = encode_draws(batch)
-            if servers and topic:
-                write_kafka(records, servers, topic)
-            elif topic_path:
-                records.write.mode("overwrite").parquet(_epoch_path(topic_path, epoch))
-        finally:
-            batch.unpersist()
+        # Pages are parsed once; the messages are made from the stored draws.
+        records = encode_draws(store.write_part(accepted, _epoch_path(draws_path, epoch)))
+        if servers and topic:
+            write_kafka(records, servers, topic)
+        elif topic_path:
+            records.write.mode("overwrite").parquet(_epoch_path(topic_path, epoch))
 
     return _start(pages.writeStream.foreachBatch(write), checkpoint, trigger)
 

@@ -57,6 +57,23 @@ def committed_version(spark: SparkSession, root: str, before: int | None = None)
     return commits.agg(F.max("version")).first()[0]
 
 
+def write_part(df: DataFrame, path: str) -> DataFrame:
+    """Write a part of a version that later parts are made from, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def refuse_old(spark: SparkSession, root: str, version: int) -> None:
+    """Stop a stream that would write behind newer committed versions.
+
+    That happens when it starts with a new checkpoint on an existing result
+    folder: its batches count from 0 again, while readers keep the newest version.
+    """
+    if is_committed(spark, root, version + 1):
+        raise ValueError(f"{root} already holds versions after {version}: "
+                         "resume with the old checkpoint, or start on a new result folder")
+
+
 def publish(df: DataFrame, root: str, version: int, fmt: str = "parquet") -> None:
     """Write one complete version of a single result table and commit it."""
     df.write.mode("overwrite").format(fmt).save(version_path(root, version))

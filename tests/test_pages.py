@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 from html.parser import HTMLParser
 
 import duckdb
@@ -13,6 +14,7 @@ import pytest
 from drawstats.operators.pages import draw_selectors, element_texts, extract_draws, misaligned, draw_lists
 from drawstats.plans import pages as P
 from drawstats.schema import TIERS
+from drawstats.session import run_folder
 
 SEL = [("div", "id", "rs_0_0")]
 
@@ -31,11 +33,34 @@ SEL = [("div", "id", "rs_0_0")]
     ('<div id="rs_0_0">open <span>to the end', ["open to the end"]),
     ('<table><tr><td><div id="rs_0_0">12</td></tr></table>3', ["12"]),
     ("no markup at all", []),
+    # an unclosed empty cell inside another one: both hold equal text so far
+    ('<div id="rs_0_0"><div id="rs_0_0"><b>2</b></div>\n</div>', ["2\n", "2"]),
+    ('<div id="rs_0_0"><div id="rs_0_0"></div>3', ["3", ""]),
+    ('<!--><div id="rs_0_0">1</div><!---><div id="rs_0_0">2</div>-->', ["1", "2"]),
+    ('<title><div id="rs_0_0">1</div></title><textarea><div id="rs_0_0">2</textarea><div id="rs_0_0">3</div>', ["3"]),
+    ('<div id="rs_0_0">1<textarea>&lt;<b>2</b></textarea>3</div>', ["1<<b>2</b>3"]),
+    ('<div id="rs_0_0">1 < 2 <b', ["1 < 2 <b"]),
+    ('<a title="never closed><div id="rs_0_0">5</div>', ["5"]),
+    ("<a title='it is><div id=\"rs_0_0\">5</div>", ["5"]),
 ])
 def test_element_rules(html, want):
     assert element_texts(html, SEL) == [want]
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a b='", '<a b="x', "</a ", "<!-- ", "<script ", "<title>", "</script ", "<div id=\"rs_0_0\">", "< "])
+def test_long_broken_pages_take_linear_time(piece):
+    start = time.perf_counter()
+    element_texts(piece * 40_000, SEL)
+    element_texts(piece * 40_000 + ">", SEL)
+    assert time.perf_counter() - start < 10
+
+
+def test_equal_open_captures_are_told_apart():
+    html = '<div id="rs_0_0"><div id="rs_0_1"><b>2</b></div>\n</div>'
+    selectors = [("div", "id", "rs_0_0"), ("div", "id", "rs_0_1")]
+    assert element_texts(html, selectors) == stdlib_lists(html, selectors) == [["2\n"], ["2"]]
+
+
 class _StdlibExtractor(HTMLParser):
     """Straightforward extractor on the standard library's tokenizer."""
 
@@ -74,7 +99,7 @@ class _StdlibExtractor(HTMLParser):
         self.skip -= tag in ("script", "style")
         for i, j, b in caps:
             self.found[i][j] = "".join(b)
-            self.active.remove(b)
+            self.active = [other for other in self.active if other is not b]
 
     def handle_data(self, data):
         if not self.skip:
@@ -273,3 +298,30 @@ def test_draw_time_drift_is_the_monthly_median(spark, sf_dir):
     got = sorted((r.series, r.month, r.days, round(r.median_latency_minutes, 6))
                  for r in P.draw_time_drift(spark, sf_dir).collect())
     assert got == want
+
+
+def test_backfill_quarantines_whole_pages_and_can_be_repeated(spark):
+    # made-up pages: one draw lacking a cell, one undated draw, one good draw, one failed fetch
+    def page(day, skip=None):
+        cells = "".join(f'<div id="rs_{t}_{s}">{t}{s}</div>' for t, _, _, n in TIERS for s in range(n) if (t, s) != skip)
+        return f'<span id="result_date">Thứ hai ngày {day}</span>{cells}'
+    pages = spark.createDataFrame(
+        [("short", "hn", 200, page("01-03-2024", skip=(5, 2))), ("undated", "hn", 200, page("soon")),
+         ("good", "hn", 200, page("02-03-2024")), ("failed", "hn", 503, "")],
+        "page_id string, series string, http_status int, html string")
+    root = run_folder(spark, "test_backfill")
+    for _ in range(2):
+        P.load_backfill_pages(pages, root, "march")
+    read = lambda table: {r.page_id: r for r in spark.read.parquet(f"{root}/{table}").collect()}
+    assert [r.page_id for r in spark.read.parquet(f"{root}/history").collect()] == ["good"]
+    bad = read("quarantine")
+    assert {k: r.reason for k, r in bad.items()} == {"short": "misaligned_page", "undated": "undated_draw"}
+    assert sorted(map(len, bad["short"].lists)) == [0] + [1] * 27
+    assert {k: r.draws for k, r in read("page_counts").items()} == {"short": 0, "undated": 1, "good": 1}
+
+
+def test_backfill_without_any_good_page(spark):
+    none = spark.createDataFrame([], "page_id string, series string, http_status int, html string")
+    folder = run_folder(spark, "test_backfill")
+    P.load_backfill_pages(none, folder, "all")
+    assert spark.read.schema(P.BACKFILL_SCHEMA).parquet(f"{folder}/history").count() == 0

@@ -5,9 +5,14 @@ from __future__ import annotations
 
 import pytest
 
+from drawstats.operators.history import ending_streaks
 from drawstats.plans import analysis as A
+from drawstats.plans import messages as M
 from drawstats.plans import pages as P
 from drawstats.plans import upkeep as U
+from drawstats.session import run_folder
+from drawstats.sources.tables import read_messages, read_pages, read_raw_history
+from drawstats.streaming import jobs as J
 
 
 def plan_of(df) -> str:
@@ -47,7 +52,7 @@ def test_rankings_are_top_n_not_full_sorts(spark, sf_dir):
     assert "WindowGroupLimit" in by_series
 
 
-@pytest.mark.parametrize("job", [A.overdue_endings, A.ending_streaks, A.recent_ending_frequency,
+@pytest.mark.parametrize("job", [A.overdue_endings, A.recent_ending_frequency,
                                  U.series_gap_report, U.repeat_gap_distribution],
                          ids=lambda j: j.__name__)
 def test_windows_are_partitioned_by_series(spark, sf_dir, job):
@@ -56,3 +61,31 @@ def test_windows_are_partitioned_by_series(spark, sf_dir, job):
     assert windows
     assert all("windowspecdefinition(series" in line for line in windows)
     assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [M.ingested_draws, M.message_rejects, M.arrival_lag], ids=lambda j: j.__name__)
+def test_messages_are_parsed_once(spark, sf_dir, job):
+    assert plan_of(job(spark, sf_dir)).count("from_json(") == 1
+
+
+def test_running_streams_parse_messages_once(spark, sf_dir):
+    work = run_folder(spark, "test_plans")
+    draws = J.stream_draws(read_messages(spark, sf_dir, streaming=True))
+    query = J.start_running(J.running_frequency(draws), f"{work}/result", f"{work}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert plan.split("Physical Plan")[-1].count("from_json(") == 1
+
+
+def test_reads_add_no_exchange(spark, sf_dir):
+    for table in (read_pages(spark, sf_dir), read_messages(spark, sf_dir), read_raw_history(spark, sf_dir)):
+        assert "Exchange" not in plan_of(table)
+
+
+def test_streaks_shuffle_day_masks_only(spark, sf_dir):
+    plan = plan_of(ending_streaks(A.draws(spark, sf_dir)))
+    assert "Generate" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_day_is_looked_up_in_the_scan(spark, sf_dir):
+    assert "PushedFilters: [In(ngay" in plan_of(A.draws_on_day(spark, sf_dir, "2024-03-05"))
