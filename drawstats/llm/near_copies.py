@@ -121,13 +121,22 @@ class CountTree:
 
 
 def _tree_join(members: pd.DataFrame) -> pd.DataFrame:
-    """Unconnected pairs of one tile, or between two tiles, of a block that may be linked."""
+    """Unconnected pairs of one tile, or between two tiles, of a block that may be linked.
+
+    Copies share many blocks; a pair is reported only by the first one that it shares.
+    """
     ids, parts, tiles = (members[c].to_numpy() for c in ("id", "part", "tile"))
     points = np.frombuffer(b"".join(members["point"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
     pairs = CountTree(points, points.sum(axis=1), parts).pairs()
     a, b = pairs[:, 0], pairs[:, 1]
     wanted = (parts[a] != parts[b]) & ((tiles[a] != tiles[b]) | (members["first"].iloc[0] == members["second"].iloc[0]))
-    a, b = ids[a[wanted]], ids[b[wanted]]
+    a, b = a[wanted], b[wanted]
+    keys = np.stack(members["keys"].to_list())
+    block = (keys[0] == members["key"].iloc[0]).argmax()
+    first = [(keys[x] == keys[y]).argmax(axis=1) == block
+             for x, y in zip(*(np.array_split(side, 1 + len(a) // 10_000) for side in (a, b)))]
+    first = np.concatenate(first)
+    a, b = ids[a[first]], ids[b[first]]
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
@@ -178,7 +187,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     dealt = (labelled.join(open_blocks, "key").withColumn("tile", tile)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("first", F.least("tile", "other")).withColumn("second", F.greatest("tile", "other"))
-             .join(members.select("id", "point"), "id"))
+             .join(members.select("id", "keys", "point"), "id"))
     more = dealt.groupBy("key", "first", "second").applyInPandas(_tree_join, "a bigint, b bigint")
     links = links.unionByName(linked(documents, more))
     groups = classes.join(components(links), "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
