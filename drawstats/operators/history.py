@@ -278,3 +278,22 @@ def off_schedule_draws(series: DataFrame, draws: DataFrame) -> DataFrame:
     return joined.where(F.weekday("draw_date") != F.col("dow")).select(
         *DRAW_KEY, F.weekday("draw_date").alias("weekday"), F.col("dow").alias("draw_weekday"),
         F.col("rows").cast("bigint"))
+
+
+def _ending(number: Column | str) -> Column:
+    return F.right(number, F.lit(2))
+
+
+def ending_pair_days(draws: DataFrame) -> DataFrame:
+    """Per series day: whether the special's two-digit ending also came up among the draw's other numbers.
+
+    ``month_pct`` is the share of such days in the series' month.  A day counts
+    once however often it is stored; draws without a special are left out.
+    """
+    others = F.transform(F.flatten(F.array(*[F.coalesce(c, F.array().cast("array<string>")) for c in PRIZE_COLUMNS])), _ending)
+    hit = F.coalesce(F.array_contains(F.array_compact(others), _ending("special")), F.lit(False))
+    days = (draws.where(F.col("special").isNotNull()).select(*DRAW_KEY, hit.alias("hit"))
+            .groupBy(*DRAW_KEY).agg(F.bool_or("hit").alias("came_up")))
+    month = Window.partitionBy("series", F.trunc("draw_date", "month"))
+    return days.select(*DRAW_KEY, "came_up", (F.count_if(F.col("came_up")).over(month) / F.count("*").over(month) * 100)
+                       .alias("month_pct"))

@@ -562,3 +562,21 @@ ENDING_STREAKS_SQL = LOADED_HISTORY_SQL + """, numbered AS (
 )
 SELECT series, number, CAST(days AS BIGINT) AS longest_streak, streak_end FROM lengths
 QUALIFY row_number() OVER (PARTITION BY series, number ORDER BY days DESC, streak_end DESC) = 1"""
+
+
+def ending_pair_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which the special's ending came up again among the other numbers, with monthly rates."""
+    from drawstats.operators.history import ending_pair_days as pair_days
+    return pair_days(draws(spark, data_dir))
+
+
+ENDING_PAIR_DAYS_SQL = LOADED_HISTORY_SQL + """, days AS (
+  SELECT series, draw_date, bool_or(coalesce(list_contains(list_transform(
+      list_concat(coalesce(prize1, []), coalesce(prize2, []), coalesce(prize3, []), coalesce(prize4, []),
+                  coalesce(prize5, []), coalesce(prize6, []), coalesce(prize7, [])), lambda x: right(x, 2)),
+      right(special, 2)), false)) AS came_up
+  FROM draws WHERE special IS NOT NULL GROUP BY series, draw_date
+)
+SELECT series, draw_date, came_up,
+       CAST(count(*) FILTER (WHERE came_up) OVER month AS DOUBLE) / count(*) OVER month * 100 AS month_pct
+FROM days WINDOW month AS (PARTITION BY series, date_trunc('month', draw_date))"""
