@@ -63,3 +63,18 @@ def repeated_fetches(pages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages"), F.min("page_id").alias("first_page_id"))
     return groups.where(F.col("pages") > 1).select("series", "request_date", "request_count",
                                                    F.col("pages").cast("bigint"), "first_page_id")
+
+
+def refetch_plan(windows: DataFrame, missing: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The planned windows in which draw days are missing, with their number and the pages already stored.
+
+    Windows follow each other without gaps from the anchor day back, so a
+    missing day gives its window's number directly.
+    """
+    anchors = windows.where(F.col("window") == 0).select("series", F.col("end_date").alias("anchor"), "count")
+    number = F.floor(F.date_diff("anchor", "draw_date") / F.col("count")).cast("int")
+    gaps = (missing.join(anchors, "series").groupBy("series", number.alias("window"))
+            .agg(F.count(F.lit(1)).alias("missing_days")))
+    stored = coverage.select("series", "window", F.col("pages").alias("stored_pages"))
+    return windows.join(gaps, ["series", "window"]).join(stored, ["series", "window"]).select(
+        *windows.columns, "missing_days", "stored_pages")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drawstats.functions.columns import parse_wire_date
+from drawstats.operators.frequency import ending_frequency, ending_names, ending_places
 from drawstats.schema import DRAW_COLUMNS, PRIZE_COLUMNS
 from drawstats.session import ship_package
 
@@ -188,7 +189,6 @@ def recent_days(draws: DataFrame, days: int) -> DataFrame:
 
 def recent_ending_frequency(draws: DataFrame, days: int = 30, width: int = 2) -> DataFrame:
     """Ending frequencies per series over its ``days`` newest draw days (all rows of those days)."""
-    from drawstats.operators.frequency import ending_frequency
     recent = draws.join(recent_days(draws, days), list(DRAW_KEY), "left_semi")
     return ending_frequency(recent, width, by=("series",))
 
@@ -208,7 +208,7 @@ def shared_specials(draws: DataFrame) -> DataFrame:
 
 
 def _longest_streaks(width: int):
-    names = [str(i).zfill(k) for k in range(width, 0, -1) for i in range(10 ** k)]
+    names = ending_names(width)
 
     def longest(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("draw_date", ignore_index=True)
@@ -233,20 +233,14 @@ def ending_streaks(draws: DataFrame, width: int = 2) -> DataFrame:
     worked through together.  Of equally long runs the most recent is reported.
     """
     ship_package(draws.sparkSession)
-    # Endings of full width come first, then those of shorter numbers.
-    text = lambda number: F.right(number, F.lit(width))
-    before = F.create_map(*[F.lit(x) for k in range(width, 0, -1) for x in (k, sum(10 ** j for j in range(k + 1, width + 1)))])
-    numbers = F.concat(F.array("special"), *[F.coalesce(c, F.array().cast("array<string>")) for c in PRIZE_COLUMNS])
-    places = F.transform(F.filter(numbers, lambda x: x.isNotNull()),
-                         lambda x: text(x).cast("int") + before[F.length(text(x))])
-    total = sum(10 ** k for k in range(1, width + 1))
+    total = len(ending_names(width))
 
     def mask(k: int) -> Column:
         own = F.filter("places", lambda p: F.floor(p / MASK_BITS) == k)
         bit = lambda p: F.call_function("shiftleft", F.lit(1).cast("bigint"), p % MASK_BITS)
         return F.bit_or(F.aggregate(own, F.lit(0).cast("bigint"), lambda bits, p: bits.bitwiseOR(bit(p)))).alias(f"mask{k}")
 
-    days = (draws.where(F.col("draw_date").isNotNull()).select(*DRAW_KEY, places.alias("places"))
+    days = (draws.where(F.col("draw_date").isNotNull()).select(*DRAW_KEY, ending_places(width).alias("places"))
             .groupBy(*DRAW_KEY).agg(*[mask(k) for k in range(-(-total // MASK_BITS))]))
     return days.groupBy("series").applyInPandas(
         _longest_streaks(width), "series string, number string, longest_streak bigint, streak_end date")
@@ -297,3 +291,23 @@ def ending_pair_days(draws: DataFrame) -> DataFrame:
     month = Window.partitionBy("series", F.trunc("draw_date", "month"))
     return days.select(*DRAW_KEY, "came_up", (F.count_if(F.col("came_up")).over(month) / F.count("*").over(month) * 100)
                        .alias("month_pct"))
+
+
+def audit_against_pages(page_draws: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per series day shown on a page: whether the stored history has its special prize.
+
+    The page fetched last counts (then the greatest page id, then the first
+    position).  ``status`` is ``missing`` without a stored special, ``match``
+    when the page's is the only one, ``mixed`` when it is one of several,
+    ``differs`` when it is not among them.
+    """
+    newest = F.max(F.struct("fetched_at", "page_id", -F.col("pos"), "special"))
+    shown = (page_draws.where(F.col("special").isNotNull()).groupBy(*DRAW_KEY).agg(newest.alias("newest"))
+             .select(*DRAW_KEY, F.col("newest.special").alias("page_special")))
+    specials = stored.where(F.col("special").isNotNull()).select(*DRAW_KEY, "special").distinct()
+    found = (shown.join(specials, list(DRAW_KEY), "left").groupBy(*DRAW_KEY, "page_special")
+             .agg(F.count("special").alias("stored_specials"),
+                  F.coalesce(F.bool_or(F.col("special") == F.col("page_special")), F.lit(False)).alias("among")))
+    status = (F.when(F.col("stored_specials") == 0, "missing").when(~F.col("among"), "differs")
+              .when(F.col("stored_specials") == 1, "match").otherwise("mixed"))
+    return found.select(*DRAW_KEY, "page_special", "stored_specials", status.alias("status"))

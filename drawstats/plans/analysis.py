@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from drawstats.functions.columns import ending
 from drawstats.operators.history import preview as first_rows
+from drawstats.operators.frequency import ending_cooccurrence as count_pairs
+from drawstats.operators.frequency import ending_fairness
 from drawstats.operators.frequency import ending_frequency, slot_ending_frequency, slot_null_counts, with_endings
 from drawstats.operators.load import history_rejects as reject_rows
 from drawstats.operators.load import load_wire_history as load_rows
@@ -580,3 +582,25 @@ ENDING_PAIR_DAYS_SQL = LOADED_HISTORY_SQL + """, days AS (
 SELECT series, draw_date, came_up,
        CAST(count(*) FILTER (WHERE came_up) OVER month AS DOUBLE) / count(*) OVER month * 100 AS month_pct
 FROM days WINDOW month AS (PARTITION BY series, date_trunc('month', draw_date))"""
+
+
+def ending_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many draws each pair of two-digit endings came up together, over all 27 numbers."""
+    return count_pairs(draws(spark, data_dir))
+
+
+ENDING_COOCCURRENCE_SQL = LOADED_HISTORY_SQL + """, numbered AS (
+  SELECT row_number() OVER () AS draw, list_concat([special], coalesce(prize1, []), coalesce(prize2, []),
+         coalesce(prize3, []), coalesce(prize4, []), coalesce(prize5, []), coalesce(prize6, []), coalesce(prize7, [])) AS n
+  FROM draws
+), endings AS (
+  SELECT DISTINCT draw, right(number, 2) AS number FROM (SELECT draw, unnest(n) AS number FROM numbered)
+  WHERE number IS NOT NULL
+)
+SELECT a.number AS number1, b.number AS number2, CAST(count(*) AS BIGINT) AS count
+FROM endings a JOIN endings b ON a.draw = b.draw AND a.number < b.number GROUP BY 1, 2"""
+
+
+def ending_fairness_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, whether the special's two-digit endings are as evenly spread as fair draws would have them."""
+    return ending_fairness(draws(spark, data_dir))

@@ -14,6 +14,7 @@ from drawstats.operators.messages import (
     newest_version,
     rejected_records,
 )
+from drawstats.operators.resends import duplicate_runs
 from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
 from drawstats.schema import DRAW_COLUMNS, TIER_FIELDS, WIRE_FIELDS
 from drawstats.session import run_folder
@@ -67,6 +68,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_per_series(ingest_messages(read_messages(spark, data_dir), keep=("partition", "offset", "timestamp")))
 
 
+def message_duplicate_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of the topic that resend an earlier stretch unchanged, as restarted producers leave them."""
+    return duplicate_runs(read_messages(spark, data_dir))
+
+
 # --- SQL statements of the same results -------------------------------------
 
 _CLEAN = "CASE WHEN regexp_full_match({x}, '[0-9]+') THEN {x} END"
@@ -122,3 +128,18 @@ FROM draws
 UNION ALL
 SELECT series, draw_date, special, prize1, prize2, prize3, prize4, prize5, prize6, prize7, 'messages' AS source
 FROM ingested"""
+
+
+MESSAGE_DUPLICATE_RUNS_SQL = """
+WITH placed AS (
+  SELECT "partition", "offset", key,
+         lag("offset") OVER (PARTITION BY "partition", key, value ORDER BY "offset") AS original
+  FROM (SELECT DISTINCT "partition", "offset", key, value FROM draw_messages)
+), shifted AS (
+  SELECT *, "offset" - original AS shift,
+         "offset" - row_number() OVER (PARTITION BY "partition", key, "offset" - original ORDER BY "offset") AS run
+  FROM placed WHERE original IS NOT NULL
+)
+SELECT decode(key) AS series, "partition", min("offset") AS first_offset, min(original) AS original_offset,
+       CAST(count(*) AS BIGINT) AS length
+FROM shifted GROUP BY key, "partition", shift, run"""

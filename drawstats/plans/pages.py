@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from drawstats.operators.history import audit_against_pages
 from drawstats.operators.pages import (
     draw_at,
     draw_counts,
@@ -20,6 +21,7 @@ from drawstats.operators.pages import (
     extract_tier as tier_rows,
     misaligned,
 )
+from drawstats.plans.analysis import draws as stored_draws
 from drawstats.schema import DRAW_COLUMNS, DRAW_FIELDS
 from drawstats.session import run_folder
 from drawstats.sources.files import with_year
@@ -64,11 +66,21 @@ def first_draw_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_draws(draw_lists(read_pages(spark, data_dir)))
 
 
+FETCH = ("page_id", "series", "fetched_at")
+
+
+def daily_lists(pages: DataFrame) -> DataFrame:
+    """Element lists of every successful daily fetch."""
+    return draw_lists(pages.where((F.col("request_count") == 1) & (F.col("http_status") == 200)), keep=FETCH)
+
+
 def daily_candidates(pages: DataFrame) -> DataFrame:
     """Newest draw of each successful daily fetch, kept only when dated the fetch's own day."""
-    daily = pages.where((F.col("request_count") == 1) & (F.col("http_status") == 200))
-    first = first_draws(draw_lists(daily, keep=("page_id", "series", "fetched_at")),
-                        keep=("page_id", "series", "fetched_at"))
+    return draws_of_the_day(first_draws(daily_lists(pages), keep=FETCH))
+
+
+def draws_of_the_day(first: DataFrame) -> DataFrame:
+    """Those newest draws of fetches that are dated the fetch's own day."""
     return first.where(F.col("draw_date") == F.to_date("fetched_at")).select("page_id", "series", *DRAW_COLUMNS)
 
 
@@ -98,17 +110,47 @@ def load_backfill_pages(pages: DataFrame, root: str, load: str) -> None:
     lists = store.write_part(draw_lists(pages.where(F.col("http_status") == 200), keep=keep), folder("parsed"))
     draws = draws_from_lists(lists.where("aligned"), keep=keep).select(*BACKFILL_SCHEMA.fieldNames())
     draws.where(F.col("draw_date").isNotNull()).write.mode("overwrite").parquet(folder("history"))
-    undated = draws.where(F.col("draw_date").isNull()).withColumn("reason", F.lit("undated_draw"))
-    whole = lists.where("NOT aligned").select(*keep, "lists", F.lit("misaligned_page").alias("reason"))
-    undated.unionByName(whole, allowMissingColumns=True).write.mode("overwrite").parquet(folder("quarantine"))
+    _set_aside(draws, lists, folder("quarantine"))
     lists.select(*keep, F.col("draws").cast("int")).write.mode("overwrite").parquet(folder("page_counts"))
 
 
+def _set_aside(draws: DataFrame, lists: DataFrame, path: str) -> None:
+    """Write undated draws, and misaligned pages with all their lists."""
+    undated = draws.where(F.col("draw_date").isNull()).withColumn("reason", F.lit("undated_draw"))
+    whole = lists.where("NOT aligned").select("page_id", "series", "lists", F.lit("misaligned_page").alias("reason"))
+    undated.unionByName(whole, allowMissingColumns=True).write.mode("overwrite").parquet(path)
+
+
+def load_daily_pages(pages: DataFrame, root: str, load: str) -> None:
+    """Add the new draws of daily fetches to the typed history below ``root``, as ``load_backfill_pages`` does.
+
+    A fetch gives its newest draw when that is dated the day of the fetch.
+    Misaligned pages are also set aside, for inspection.
+    """
+    folder = lambda table: f"{root}/{table}/load={load}"
+    lists = store.write_part(daily_lists(pages), folder("parsed"))
+    first = first_draws(lists, keep=FETCH)
+    draws_of_the_day(first).withColumn("pos", F.lit(0)).write.mode("overwrite").parquet(folder("history"))
+    _set_aside(first.drop("fetched_at").withColumn("pos", F.lit(0)), lists, folder("quarantine"))
+
+
+def read_page_history(spark: SparkSession, root: str) -> DataFrame:
+    """The typed history that page loads have written below ``root``."""
+    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{root}/history").select(*BACKFILL_SCHEMA.fieldNames())
+
+
 def backfill_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the draws of fetched pages into a new typed history and return what was appended."""
     folder = run_folder(spark, "backfill_pages_to_history")
     load_backfill_pages(read_pages(spark, data_dir), folder, "all")
-    return spark.read.schema(BACKFILL_SCHEMA).parquet(f"{folder}/history").select(*BACKFILL_SCHEMA.fieldNames())
+    return read_page_history(spark, folder)
+
+
+def audit_history_against_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw days shown on well-formed pages that the stored history lacks or holds with another special prize."""
+    pages = read_pages(spark, data_dir).where(F.col("http_status") == 200)
+    shown = draws_from_lists(draw_lists(pages, keep=FETCH).where("aligned"), keep=FETCH)
+    return audit_against_pages(shown.where(F.col("draw_date").isNotNull()), stored_draws(spark, data_dir))
 
 
 def fetch_summary(pages: DataFrame) -> DataFrame:

@@ -32,13 +32,18 @@ def _empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
 
 
 def _running(spark: SparkSession, data_dir: str, name: str, aggregate_of, finish=None) -> DataFrame:
-    """Run a running aggregate to the end of the input; with no input at all, the result over no draws."""
+    """A running aggregate of the message stream's draws."""
+    return _running_over(J.stream_draws(read_messages(spark, data_dir, streaming=True)), name, aggregate_of, finish)
+
+
+def _running_over(rows: DataFrame, name: str, aggregate_of, finish=None) -> DataFrame:
+    """Run a running aggregate to the end of the input; with no input at all, the result over no rows."""
+    spark = rows.sparkSession
     folder = run_folder(spark, name)
-    draws = J.stream_draws(read_messages(spark, data_dir, streaming=True))
-    _finish(J.start_running(aggregate_of(draws), f"{folder}/result", f"{folder}/checkpoint", CATCH_UP, finish))
+    _finish(J.start_running(aggregate_of(rows), f"{folder}/result", f"{folder}/checkpoint", CATCH_UP, finish))
     result = J.read_running(spark, f"{folder}/result")
     if result is None:
-        empty = aggregate_of(_empty_like(spark, draws))
+        empty = aggregate_of(_empty_like(spark, rows))
         result = finish(empty) if finish else empty
     return result
 
@@ -116,6 +121,11 @@ def stream_extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/draws").drop("epoch")
 
 
+def stream_live_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's draw kept current while its numbers come out, merged from repeated daily fetches."""
+    return _running_over(read_pages(spark, data_dir, streaming=True), "stream_live_board", J.live_board)
+
+
 def daily_new_draw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest draw of each daily fetch dated the day of the fetch, published keyed by series."""
     folder = run_folder(spark, "daily_new_draw")

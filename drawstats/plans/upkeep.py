@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from drawstats.operators import backfill as B
 from drawstats.operators import history as H
+from drawstats.operators.repair import repair_history as repaired_rows
 from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
+from drawstats.schema import HISTORY_SCHEMA, RAW_HISTORY_SCHEMA
+from drawstats.session import run_folder
+from drawstats.sources.files import with_year
 from drawstats.sources.tables import read_raw_history, read_table
 
 
@@ -186,3 +191,34 @@ SELECT d.series, d.draw_date, CAST(isodow(d.draw_date) - 1 AS INTEGER) AS weekda
 FROM draws d JOIN lottery_series s ON s.series = d.series
 WHERE s.dow <> 7 AND isodow(d.draw_date) - 1 <> s.dow
 GROUP BY 1, 2, 3, 4"""
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill requests to send again: planned windows with missing draw days, and pages already stored for them."""
+    windows = backfill_windows(spark, data_dir)
+    return B.refetch_plan(windows, missing_draw_days(spark, data_dir), backfill_coverage(spark, data_dir))
+
+
+REFETCH_PLAN_SQL = f"""
+WITH windows AS ({BACKFILL_WINDOWS_SQL}), gaps AS ({MISSING_DRAW_DAYS_SQL}), coverage AS ({BACKFILL_COVERAGE_SQL})
+SELECT w.series, w.window, w.start_date, w.end_date, w.count, w.dow, CAST(count(*) AS BIGINT) AS missing_days,
+       any_value(c.pages) AS stored_pages
+FROM windows w
+JOIN gaps g ON g.series = w.series AND g.draw_date BETWEEN w.start_date AND w.end_date
+JOIN coverage c ON c.series = w.series AND c.window = w.window
+GROUP BY ALL"""
+
+
+REPAIRED_SCHEMA = T.StructType([*HISTORY_SCHEMA.fields, T.StructField("repaired", T.BooleanType())])
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the stored history into a new typed table and return it; rows beyond repair are set aside whole."""
+    folder = run_folder(spark, "repair_history")
+    # One row per prize tier of a draw: eight.
+    digits = {r.tier: r.digits for r in read_table(spark, data_dir, "prize_tiers").select("tier", "digits").collect()}
+    rows = repaired_rows(read_raw_history(spark, data_dir), digits)
+    (with_year(rows.where("draw_date IS NOT NULL").select(*REPAIRED_SCHEMA.fieldNames()))
+     .write.partitionBy("year").parquet(f"{folder}/history"))
+    rows.where("draw_date IS NULL").select(*RAW_HISTORY_SCHEMA.fieldNames()).write.parquet(f"{folder}/rejects")
+    return spark.read.schema(REPAIRED_SCHEMA).parquet(f"{folder}/history").select(*REPAIRED_SCHEMA.fieldNames())

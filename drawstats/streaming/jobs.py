@@ -15,8 +15,9 @@ series day for deduplication, one per ending for frequencies.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -30,7 +31,8 @@ from drawstats.operators.pages import extract_draws
 from drawstats.operators.parity import parity_share
 from drawstats.operators.ranking import latest_draws, latest_of_days, special_days
 from drawstats.plans.analysis import frequency_2_from_3
-from drawstats.plans.pages import daily_candidates
+from drawstats.plans.pages import FETCH, daily_candidates, daily_lists, first_draws
+from drawstats.schema import PRIZE_COLUMNS, SLOTS, slot_ids
 from drawstats.sources.files import read_result_csv, write_result_csv
 from drawstats.sources.kafka import write_kafka
 from drawstats.streaming import store
@@ -123,6 +125,26 @@ def running_series_counts(draws: DataFrame) -> DataFrame:
     return draws.groupBy("series").agg(F.count(F.lit(1)).alias("draws"))
 
 
+def live_board(pages: DataFrame) -> DataFrame:
+    """Each series day's draw as all daily fetches together show it, complete or not.
+
+    Every slot takes its number from the latest fetch that shows one there
+    (then the greatest page id), so a later page with fewer numbers erases
+    none and the order of arrival does not matter.
+    """
+    shown = first_draws(daily_lists(pages), keep=FETCH).where(F.col("draw_date").isNotNull())
+    place = {(tier, s): F.get(F.col(PRIZE_COLUMNS[tier - 1]), s) if tier else F.col("special") for tier, s in slot_ids()}
+    newest = [F.max(F.when(number.isNotNull(), F.struct("fetched_at", "page_id", number.alias("number"))))
+              .alias(f"slot_{tier}_{s}") for (tier, s), number in place.items()]
+    days = shown.groupBy("series", "draw_date").agg(*newest, F.max("fetched_at").alias("last_fetch"))
+    number = {k: F.col(f"slot_{k[0]}_{k[1]}.number") for k in place}
+    prizes = [F.array(*[number[tier, s] for s in range(SLOTS[tier])]).alias(c)
+              for tier, c in enumerate(PRIZE_COLUMNS, start=1)]
+    complete = reduce(Column.__and__, [n.isNotNull() for n in number.values()])
+    return days.select("series", "draw_date", number[0, 0].alias("special"), *prizes, complete.alias("complete"),
+                       "last_fetch")
+
+
 def start_running_latest(draws: DataFrame, root: str, checkpoint: str, n: int = 100, by: Sequence[str] = (),
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the ``n`` newest draws current while draws arrive newest-first or late.
