@@ -3,10 +3,11 @@
 Every source gets a share of all words by weight, but at most a fixed multiple
 of its own size; what it cannot take goes to the others.  Each document is then
 due a number of copies that is rarely whole.  Dependent rounding settles the
-fractions: two documents trade their probabilities until one is certain, so the
-sum stays as it was.  Documents trade with others of similar length, so the words
-taken stay near the target too.  They do so in blocks of bounded size, the one left open by each block goes up to the next level, and the tree
-ends with one open document per source.
+fractions: one document hands expected words to another until one of the two is
+certain, so the words taken from both stay as they were.  This happens in blocks of
+bounded size, long documents first; the one left open by each block goes up to the
+next level.  Some documents of every source wait for the last level, where they
+settle the long ones that are still open, so that what remains is a short one.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from drawstats.llm.common import WORD, read_columns, stored
 
 BLOCK = 64  # documents, or open ones of the level below, that trade in one group
+RESERVE = 256  # documents per source, about, that wait for the last level
 ROUNDED = 1e-9  # closer than this to 0 or 1 is certain
 SEED = 17
 
@@ -73,15 +75,13 @@ def _trade(items: Column) -> Column:
 
     def step(state: Column, new: Column) -> Column:
         old, p, q = state["open"], state["open"]["chance"], new["chance"]
-        total, luck = p + q, _uniform(state["open"]["doc_id"], new["doc_id"], state["open"]["rank"])
-        # Below one in sum, the winner takes both chances and the loser is out;
-        # otherwise the winner is in and the loser keeps what is over.
-        small = total < 1
-        old_wins = luck < F.when(small, p / total).otherwise((1 - q) / (2 - total))
-        winner_first = F.when(small, total).otherwise(F.lit(1.0))
-        loser = F.when(small, F.lit(0.0)).otherwise(total - 1)
-        pair = F.array(settled(old, F.when(old_wins, winner_first).otherwise(loser)),
-                       settled(new, F.when(old_wins, loser).otherwise(winner_first)))
+        a, b = (F.greatest(x["size"], F.lit(1)) for x in (old, new))  # an empty text weighs one word
+        # Words that the old one can gain from the new one, or lose to it.  The
+        # odds are such that both keep their chances on average.
+        gain, loss = F.least((1 - p) * a, q * b), F.least(p * a, (1 - q) * b)
+        luck = _uniform(old["doc_id"], new["doc_id"], old["rank"])
+        moved = F.when(luck * (gain + loss) < loss, gain).otherwise(-loss)
+        pair = F.array(settled(old, p + moved / a), settled(new, q - moved / b))
         traded = F.when(old.isNull(), F.array(new)).otherwise(pair)
         certain = lambda x: (x["chance"] < ROUNDED) | (x["chance"] > 1 - ROUNDED)
         return F.struct(F.get(F.filter(traded, lambda x: ~certain(x)), F.lit(0)).alias("open"),
@@ -94,34 +94,34 @@ def rounded_copies(due: DataFrame) -> DataFrame:
     """Whole copy numbers for ``doc_id``, ``source``, ``size`` and ``due`` (expected copies).
 
     Returns ``doc_id``, ``source``, ``size`` and ``copies``, one row per input row,
-    each the whole number below or above ``due``; per source they sum to what is
-    due, to within one.
+    each the whole number below or above ``due``; the words taken from a source are
+    those due, to within half of the last document that was open.
     """
     near = F.round("due")
     whole = F.when(F.abs(F.col("due") - near) < ROUNDED, near).otherwise(F.floor("due")).cast("long")
     parts = due.select("doc_id", "source", "size", whole.alias("whole"), (F.col("due") - whole).alias("chance"))
     certain = F.abs("chance") < ROUNDED
-    level = parts.where(~certain).withColumn("class", F.floor(F.log2(F.col("size") + 1) * 4))
-    # Number the blocks of each source so that neighbours hold similar lengths.
-    by_class = Window.partitionBy("source").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = stored(level.groupBy("source", "class").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-                    .withColumn("first", F.coalesce(F.sum("blocks").over(by_class), F.lit(0))), "mixing_blocks")
-    count = blocks.agg(F.max(F.col("first") + F.col("blocks"))).first()[0] or 0
-    same = level["source"].eqNullSafe(blocks["source"]) & (level["class"] == blocks["class"])
-    level = level.join(blocks, same).select(
-        level["source"], "whole", (F.col("first") + F.pmod(F.xxhash64("doc_id", F.lit(SEED)), "blocks")).alias("block"),
-        F.struct("size", _uniform("doc_id").alias("rank"), "doc_id", "chance").alias("item"))
+    open_ones = parts.where(~certain)
+    counts = stored(open_ones.groupBy("source").agg(F.count("*").alias("n")), "mixing_counts")
+    count = -(-(counts.agg(F.max("n")).first()[0] or 0) // BLOCK)
+    items = open_ones.join(counts, open_ones["source"].eqNullSafe(counts["source"])).select(
+        open_ones["source"], "whole", F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.ceil(F.col("n") / BLOCK)).alias("block"),
+        F.struct("size", _uniform("doc_id").alias("rank"), "doc_id", "chance").alias("item"),
+        (_uniform("doc_id", F.lit("reserve")) * F.col("n") < RESERVE).alias("waits"))
+    level, reserve = items.where("NOT waits").drop("waits"), items.where("waits").drop("waits")
     done = [parts.where(certain).select("doc_id", "source", "size", F.col("whole").alias("copies"))]
     while count:
-        traded = stored(level.groupBy("source", "whole", "block").agg(_trade(F.array_sort(F.collect_list("item")))
+        if count == 1:
+            level = level.unionByName(reserve.withColumn("block", F.lit(0).cast("long")))
+        traded = stored(level.groupBy("source", "whole", "block").agg(_trade(F.sort_array(F.collect_list("item"), False))
                                                                       .alias("state")), "mixing_level")
         done.append(traded.select("source", "whole", F.explode("state.done").alias("item")).select(
             "item.doc_id", "source", "item.size", (F.col("whole") + F.round("item.chance").cast("long")).alias("copies")))
         level = traded.where("state.open IS NOT NULL").select(
             "source", "whole", F.floor(F.col("block") / BLOCK).alias("block"), F.col("state.open").alias("item"))
         count = 0 if count == 1 else -(-count // BLOCK)
-    # One document of each source is still open: it is drawn with its own chance.
-    drawn = (_uniform("item.doc_id", F.lit("last")) < F.col("item.chance")).cast("long")
+    # One document of each source is still open: it goes where the target is nearer.
+    drawn = F.round("item.chance").cast("long")
     done.append(level.select("item.doc_id", "source", "item.size", (F.col("whole") + drawn).alias("copies"))
                 if len(done) > 1 else done[0].limit(0))
     result = done[0]
