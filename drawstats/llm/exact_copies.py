@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.llm.common import read_columns, stored
@@ -110,10 +110,14 @@ def _screen(incoming: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
     return incoming.loc[hit, ["digest"]]
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of a text (a null text is empty)."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+
+
 def content_keys(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 ``digest`` of each text (a null text is empty)."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return documents.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"))
+    """``doc_id`` and the ``digest`` of each text."""
+    return documents.select("doc_id", text_digest(F.col("text")).alias("digest"))
 
 
 def _grouped(keys: DataFrame) -> DataFrame:
@@ -140,7 +144,8 @@ def merge_batch(documents: DataFrame, snapshot: DataFrame, incoming: DataFrame)
     sides = pairs.select("digest", F.explode(F.array("keep_id", "new_id")).alias("doc_id"))
     texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     # Matched ids grow with the corpus, so the join is planned as a merge at every size.
-    same = (texts.join(sides.hint("merge"), "doc_id").groupBy("digest")
+    # An id may stand for several texts; only the one with this digest counts.
+    same = (texts.join(sides.hint("merge"), "doc_id").where(text_digest(F.col("text")) == F.col("digest")).groupBy("digest")
             .agg((F.min("text") == F.max("text")).alias("same")).where("same").select("digest"))
     matched = stored(pairs.join(same, "digest", "left_semi"), "exact_copies_confirmed")
     merged = (snapshot.join(matched.select("digest", "new_id", "new_size"), "digest", "left")
@@ -156,24 +161,28 @@ def exact_copies(documents: DataFrame) -> DataFrame:
     incoming batch.  Returns ``doc_id``, ``keep_id`` (the largest id with this
     text), ``group_size``, ``kept`` and ``text_sha256``, one row per input row.
     A null text equals an empty one; repeated rows count towards the size and
-    share one decision; an empty table gives no rows.  Other columns are not read.
+    share one decision; an id with several texts is judged text by text; rows
+    without an id stay only where no row with this text has one; an empty table
+    gives no rows.  Other columns are not read.
     """
     ship_package(documents.sparkSession)
     keys = stored(content_keys(documents), "exact_copies_keys")
     middle = keys.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
     cut = ((middle["low"] or 0) + (middle["high"] or 0)) // 2
     older = stored(_grouped(keys.where(F.col("doc_id") <= cut)), "exact_copies_snapshot")
-    newer = stored(_grouped(keys.where(F.col("doc_id") > cut)), "exact_copies_incoming")
+    newer = stored(_grouped(keys.where((F.col("doc_id") > cut) | F.col("doc_id").isNull())), "exact_copies_incoming")
     groups = merge_batch(documents, older, newer)
     return (keys.join(groups, "digest")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """The documents with one of each group of identical texts kept, all columns unchanged."""
-    dropped = stored(exact_copies(documents).where("NOT kept").select("doc_id"), "exact_copies_dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    dropped = stored(exact_copies(documents).where("NOT kept").select("doc_id", F.unhex("text_sha256").alias("digest")),
+                     "exact_copies_dropped")
+    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_digest(documents["text"]) == dropped["digest"])
+    return documents.join(dropped, same, "left_anti")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
