@@ -150,11 +150,16 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: floa
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, each repeated as often as it was taken, all columns unchanged."""
+    """The documents of the mix, each repeated as often as it was taken, all columns unchanged.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
     copies = stored(mix(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("mix_copies"))
                     .where("mix_copies > 0"), "mixing_copies")
-    return (documents.join(copies.withColumnRenamed("doc_id", "mix_id"), documents["doc_id"] == F.col("mix_id"))
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies"))).select(*documents.columns))
+    spare = "_".join(["copy", *documents.columns])  # longer than the name of any column
+    return (documents.join(copies, documents["doc_id"].eqNullSafe(copies["doc_id"]))
+            .select(*(documents[c] for c in documents.columns),
+                    F.explode(F.sequence(F.lit(1), copies["mix_copies"])).alias(spare)).drop(spare))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,13 @@ def test_repeated_documents(spark, table):
     assert counts == {d: n for d, n in copies.items() if n}
 
 
+def test_rows_without_id_and_clashing_columns(spark, table):
+    docs = table([(None, "a b", "s", 1, 2), (3, "c d", "s", 1, 2)], "doc_id long, text string, source string, mix_copies int, mix_copy int")
+    result = mixed_documents(docs)
+    assert result.columns == docs.columns
+    assert {tuple(r) for r in result.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_small_tables(spark, table):
     assert mix(table([], SCHEMA)).collect() == []
     (row,) = mix(table([(1, "a b", None, "")], SCHEMA)).collect()
