@@ -160,6 +160,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     document is connected with by links, one row per input row.  A null text, or
     one without words, has no shingles and no links; repeated rows are linked;
     an empty table gives no rows; columns but ``doc_id`` and ``text`` are not read.
+    An id must stand for one text: of several, only one is compared with others.
     """
     ship_package(documents.sparkSession)
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
