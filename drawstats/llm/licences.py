@@ -1,10 +1,12 @@
 """Licence notices found by conditional compression.
 
-A line that repeats the wording of a licence needs few bytes once the wording is
-known.  Each candidate line is compressed on its own and again with every known
-wording as a raw Zstandard dictionary; the wordings are ranked by the bytes they
-save.  The best ones are then compared word by word, which tells versions of a
-licence apart and shows exactly what differs.
+Texts are read as runs of words, so a notice is found whole however its lines
+are wrapped and whatever comment marks they begin with.  Where two words in a row
+are those of a known wording, the words around them are compared one by one, which
+tells versions of a licence apart and shows exactly what differs.  A notice that
+repeats a wording needs few bytes once the wording is known: it is compressed on
+its own and again with the wording as a raw Zstandard dictionary, and counts only
+if that saves bytes.
 """
 
 from __future__ import annotations
@@ -12,9 +14,12 @@ from __future__ import annotations
 import difflib
 import functools
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +30,11 @@ from drawstats.session import ship_package
 # Usual wordings of licence notices, by SPDX identifier where there is one.
 WORDINGS = [
     ("MIT", "Released under the MIT License."),
+    ("MIT", "MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
@@ -47,11 +54,22 @@ WORDINGS = [
     ("all-rights-reserved", "All rights reserved."),
 ]
 
-# A line without any of these words is no notice.
-HINT = r"(?i)licen[cs]|rights reserved|permission is hereby|public domain|redistribut"
-_WORD = re.compile(r"[\w.+-]*\w")
-COMPARED = 4  # wordings that save most and are compared word by word
+# A notice has one of these words.
+HINT = r"(?i)licen[cs]|rights\W+reserved|permission\W+is\W+hereby|public\W+domain|redistribut"
+_HINT, _WORD = re.compile(HINT), re.compile(r"\w(?:[\w.+-]*\w)?")
 LIKE = 0.8  # share of equal words that confirms a wording
+FOUND = ["doc_id", "line_no", "licence", "likeness", "bytes_saved", "differences", "notice"]
+
+
+class Notice(NamedTuple):
+    """A licence notice and where it stands in the text."""
+
+    licence: str
+    likeness: float
+    bytes_saved: int
+    differences: str
+    start: int
+    end: int
 
 
 def words(text: str) -> list[str]:
@@ -59,64 +77,159 @@ def words(text: str) -> list[str]:
 
 
 @functools.cache
-def _compressors() -> list[zstandard.ZstdCompressor]:
-    known = [None, *(zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                     for _, text in WORDINGS)]
-    return [zstandard.ZstdCompressor(level=19, dict_data=d, write_content_size=False) for d in known]
+def _wordings() -> tuple[list[list[str]], dict[tuple[str, str], list[tuple[int, int]]]]:
+    """The words of every wording, and where each pair of neighbouring words stands in them."""
+    split, pairs = [words(text) for _, text in WORDINGS], defaultdict(list)
+    for k, wording in enumerate(split):
+        for i, pair in enumerate(zip(wording, wording[1:])):
+            pairs[pair].append((k, i))
+    return split, dict(pairs)
 
 
-def best_wording(line: str) -> tuple[str, float, int, str] | None:
-    """Licence, share of equal words, bytes saved and wording differences of a line, if it is a notice.
+@functools.cache
+def _compressor(k: int | None) -> zstandard.ZstdCompressor:
+    known = None if k is None else zstandard.ZstdCompressionDict(WORDINGS[k][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+
+
+def _best_run(matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The neighbouring matches with most equal words less the words between them; a stray word far off is left out."""
+    best, run, top, score = [], [], 0, 0
+    for a, b, size in matches:
+        between = max(a - run[-1][0] - run[-1][2], b - run[-1][1] - run[-1][2]) if run else 0
+        if score < between:
+            run, score, between = [], 0, 0
+        run, score = [*run, (a, b, size)], score - between + size
+        if score >= top:
+            best, top = run, score
+    return best
+
+
+def _has_number(some: list[str]) -> bool:
+    return any(c.isdigit() for word in some for c in word)
+
+
+def _compare(wording: list[str], own: list[str], lines: list[int], low: int, high: int) -> tuple[float, int, int, int, str] | None:
+    """Share of equal words, score, first and last word and differences of the notice in ``own[low:high]``.
+
+    Either the whole wording stands there, or whole lines are part of the wording.
+    """
+    matcher = difflib.SequenceMatcher(None, wording, own[low:high], autojunk=False)
+    run = _best_run([(a, b + low, size) for a, b, size in matcher.get_matching_blocks() if size])
+    if not run:
+        return None
+    (a, b, _), (last_a, last_b, last) = run[0], run[-1]
+    enda, endb = last_a + last, last_b + last
+    # The words next to the run: another number there makes it another licence's.
+    if (a and b and _has_number([wording[a - 1]]) and _has_number([own[b - 1]])
+            or enda < len(wording) and endb < len(own) and _has_number([wording[enda]]) and _has_number([own[endb]])):
+        return None
+
+    def judged(run: list[tuple[int, int, int]], part: range, used: range, least: int) -> tuple[float, int, int, int, str] | None:
+        equal = sum(size for *_, size in run)
+        missing = [wording[i] for i in part if not any(a <= i < a + size for a, _, size in run)]
+        added = [own[i] for i in used if not any(b <= i < b + size for _, b, size in run)]
+        share = equal / max(len(used), least)
+        if _has_number(missing + added) or share < LIKE or equal < min(3, len(wording)):
+            return None
+        return share, equal - len(missing) - len(added), used[0], used[-1], " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in added])
+
+    whole = judged(run, range(len(wording)), range(b, endb), len(wording))
+    if whole:
+        return whole
+    # Parts are judged by whole lines; a first or last line with other words in it may be left out.
+    firsts = {bisect_left(lines, lines[b]), bisect_right(lines, lines[b])}
+    lasts = {bisect_right(lines, lines[endb - 1]), bisect_left(lines, lines[endb - 1])}
+    found = []
+    for first in firsts:
+        for end in lasts:
+            cut = [(x + max(0, first - y), max(y, first), min(y + size, end) - max(y, first)) for x, y, size in run]
+            cut = [match for match in cut if match[2] > 0]
+            if cut and end - first < len(wording):
+                part = range(cut[0][0], cut[-1][0] + cut[-1][2])
+                found.append(judged(cut, part, range(cut[0][1], cut[-1][1] + cut[-1][2]), end - first))
+    return max(filter(None, found), key=lambda f: (f[1], f[0]), default=None)
+
+
+def notices(text: str, hinted: bool = True) -> list[Notice]:
+    """The licence notices of a text in their order, none of which overlap.
 
-    Either the whole wording stands in the line, or the line is part of the wording.
     Differences list missing words as ``-word`` and changed or added ones inside
     the notice as ``+word``.  A notice whose numbers differ is another licence's.
+    With ``hinted``, only notices with a word of ``HINT`` count.
     """
-    data = line.encode()
-    alone, *given = (len(c.compress(data)) for c in _compressors())
-    ranked = sorted(range(len(WORDINGS)), key=lambda k: (given[k], k))[:COMPARED]
-    own, found = words(line), []
-    for k in ranked:
-        wording = words(WORDINGS[k][1])
-        matches = [m for m in difflib.SequenceMatcher(None, wording, own, autojunk=False).get_matching_blocks() if m.size]
-        if not matches:
+    split, pairs = _wordings()
+    places = [(m.start(), m.end()) for m in _WORD.finditer(text)]
+    own = [text[start:end].lower() for start, end in places]
+    breaks = [m.start() for m in re.finditer("\n", text)]
+    lines = [bisect_left(breaks, start) for start, _ in places]
+    near = range(len(own))
+    if hinted:  # as far from a hint as a notice can reach
+        reach, starts = 2 * max(map(len, split)), [start for start, _ in places]
+        near, done = [], 0
+        for hint in _HINT.finditer(text):
+            at = bisect_right(starts, hint.start())
+            near.extend(range(max(done, at - reach), min(len(own), at + reach)))
+            done = max(done, min(len(own), at + reach))
+    # Runs of equal words by wording and by how far the text is ahead of it.
+    runs, growing = [], {}
+    for j in near:
+        for k, i in pairs.get((own[j], own[j + 1]), ()) if j + 1 < len(own) else ():
+            start, end = growing.get((k, j - i), (j, j))
+            growing[k, j - i] = (start, j + 1) if end == j else (j, j + 1)
+            runs.append((growing[k, j - i][1] - growing[k, j - i][0], k, j - i))
+    found, seen = set(), defaultdict(set)
+    for _, k, ahead in sorted(runs, key=lambda run: (-run[0], run[1:])):
+        if ahead in seen[k]:
             continue
-        equal = sum(m.size for m in matches)
-        used = own[matches[0].b:matches[-1].b + matches[-1].size]
-        part = range(matches[0].a, matches[-1].a + matches[-1].size) if len(own) < len(wording) else range(len(wording))
-        missing = [wording[i] for i in part if not any(m.a <= i < m.a + m.size for m in matches)]
-        added = [w for i, w in enumerate(used, matches[0].b) if not any(m.b <= i < m.b + m.size for m in matches)]
-        if any(c.isdigit() for w in missing + added for c in w):
-            continue
-        share = equal / max(len(used), min(len(own), len(wording)))
-        if share >= LIKE and equal >= min(3, len(wording)) and alone > given[k]:
-            found.append((share, alone - given[k], k, " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in added])))
-    if not found:
-        return None
-    share, saved, k, differences = max(found, key=lambda f: (f[0], f[1], -f[2]))
-    return WORDINGS[k][0], share, saved, differences
+        slack = 1 + len(split[k]) // 4
+        seen[k].add(ahead)
+        compared = _compare(split[k], own, lines, max(0, ahead - slack), max(0, ahead + len(split[k]) + slack))
+        if compared:
+            found.add((k, *compared))
+    confirmed = []
+    for k, share, score, first, last, differences in found:
+        start, end = places[first][0], places[last][1]
+        data = text[start:end].encode()
+        saved = len(_compressor(None).compress(data)) - len(_compressor(k).compress(data))
+        if saved > 0 and not (hinted and not _HINT.search(text, start, end)):
+            confirmed.append((score, share, saved, -k, Notice(WORDINGS[k][0], share, saved, differences, start, end)))
+    kept = []
+    for *_, notice in sorted(confirmed, reverse=True):
+        at = bisect_left(kept, notice.start, key=lambda other: other.end)
+        if at == len(kept) or kept[at].start >= notice.end:
+            kept.insert(at, notice)
+    return kept
+
+
+def best_wording(line: str) -> tuple[str, float, int, str] | None:
+    """Licence, share of equal words, bytes saved and wording differences of a line, if it is a notice."""
+    found = notices(line, hinted=False)
+    return max(found, key=lambda n: (n.end - n.start, n.likeness))[:4] if found else None
 
 
-def _judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(line, *found) for line in batch["line"] if (found := best_wording(line))]
-        yield pd.DataFrame(rows, columns=["line", "licence", "likeness", "bytes_saved", "differences"])
+        ids, texts = batch.columns
+        rows = [(doc_id, text.count("\n", 0, n.start), *n[:4], text[n.start:n.end])
+                for doc_id, text in zip(ids.to_pylist(), texts.to_pylist()) for n in notices(text)]
+        if rows:
+            types = [ids.type, pa.int32(), pa.string(), pa.float64(), pa.int32(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=FOUND)
 
 
 def licence_notices(documents: DataFrame) -> DataFrame:
     """Every licence notice in the texts.
 
-    Returns ``doc_id``, ``line_no`` (from 0), ``licence``, ``likeness`` (share of equal
-    words), ``bytes_saved``, ``differences`` from the usual wording and the ``line``;
-    documents without a notice, null and empty texts give no rows, repeated rows
-    repeat theirs.  A line that occurs in many documents is judged once.
+    Returns ``doc_id``, ``line_no`` (from 0, where the notice begins), ``licence``,
+    ``likeness`` (share of equal words), ``bytes_saved``, ``differences`` from the
+    usual wording and the ``notice`` itself; documents without a notice, null and
+    empty texts give no rows, repeated rows repeat theirs.
     """
     ship_package(documents.sparkSession)
-    lines = (documents.where(F.col("text").rlike(HINT)).select("doc_id", F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"))
-             .where(F.col("line").rlike(HINT)))
-    judged = lines.select("line").distinct().mapInPandas(
-        _judge, "line string, licence string, likeness double, bytes_saved int, differences string")
-    return lines.join(judged, "line").select("doc_id", "line_no", "licence", "likeness", "bytes_saved", "differences", "line")
+    return documents.where(F.col("text").rlike(HINT)).select("doc_id", "text").mapInArrow(
+        _judge, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, line_no int, licence string, "
+                "likeness double, bytes_saved int, differences string, notice string")
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from drawstats.llm.licences import WORDINGS, best_wording, document_licences, licence_notices
+from drawstats.llm.licences import WORDINGS, best_wording, document_licences, licence_notices, notices
 
 
 @pytest.mark.parametrize("licence, wording", WORDINGS)
@@ -30,6 +30,25 @@ def test_other_lines(line):
     assert best_wording(line) is None
 
 
+@pytest.mark.parametrize("text, licences", [
+    ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("Dual-licensed under the MIT License and the Apache License, Version 2.0, as you like.", ["MIT", "Apache-2.0"]),
+    ("All rights reserved. " * 3, ["all-rights-reserved"] * 3),
+])
+def test_several_notices_in_a_line(text, licences):
+    assert [n.licence for n in notices(text)] == licences
+
+
+def test_changed_notices_in_texts_without_line_breaks():
+    text = ("In this town 12 works were shown under the old roof. " * 40
+            + "This program is licensed under the GNU General Public License, version 3. "
+            + "After this, 7 more licensed works of the town were shown. " * 40
+            + "Redistribution and use in source and binary forms, with or without any modification, are permitted provided "
+              "that these conditions are met: this is all, says version 9 of this text.")
+    assert [(n.licence, n.differences) for n in notices(text)] == [
+        ("GPL-3.0", "-work +program"), ("BSD-3-Clause", "-the -following +any +these")]
+
+
 def test_odd_rows(spark, table):
     rows = [(1, None, "a"), (2, "", "b"), (3, f"x\n{WORDINGS[0][1]}\r\n\nAll rights reserved.", "c"), (4, "x" * 200_000, "d"),
             (5, WORDINGS[0][1], "e"), (5, WORDINGS[0][1], "e")]
