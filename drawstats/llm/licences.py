@@ -39,8 +39,15 @@ WORDINGS = [
                    "in compliance with the License."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-                "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as "
+                "published by the Free Software Foundation."),
+    *((f"{short}-{version}{'' if '.' in version else '.0'}-or-later",
+       f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the Free "
+       f"Software Foundation, either version {version} of the License, or (at your option) any later version.")
+      for short, name, version in [("GPL", "General", "2"), ("GPL", "General", "3"), ("LGPL", "Library General", "2"),
+                                   ("LGPL", "Lesser General", "2.1"), ("LGPL", "Lesser General", "3"),
+                                   ("AGPL", "Affero General", "3")]),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
@@ -50,6 +57,8 @@ WORDINGS = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]
@@ -120,8 +129,10 @@ def _compare(wording: list[str], own: list[str], lines: list[int], low: int, hig
         return None
     (a, b, _), (last_a, last_b, last) = run[0], run[-1]
     enda, endb = last_a + last, last_b + last
-    # The words next to the run: another number there makes it another licence's.
-    if (a and b and _has_number([wording[a - 1]]) and _has_number([own[b - 1]])
+    # Another number in the run, or next to it, makes it another licence's.
+    missing, added = wording[a:enda], own[b:endb]
+    if (_has_number([w for w in missing if w not in added]) and _has_number([w for w in added if w not in missing])
+            or a and b and _has_number([wording[a - 1]]) and _has_number([own[b - 1]])
             or enda < len(wording) and endb < len(own) and _has_number([wording[enda]]) and _has_number([own[endb]])):
         return None
 
@@ -155,7 +166,8 @@ def notices(text: str, hinted: bool = True) -> list[Notice]:
     """The licence notices of a text in their order, none of which overlap.
 
     Differences list missing words as ``-word`` and changed or added ones inside
-    the notice as ``+word``.  A notice whose numbers differ is another licence's.
+    the notice as ``+word``.  A notice whose numbers differ is another licence's,
+    and one that fits several licences equally well names none of them.
     With ``hinted``, only notices with a word of ``HINT`` count.
     """
     split, pairs = _wordings()
@@ -194,12 +206,14 @@ def notices(text: str, hinted: bool = True) -> list[Notice]:
         saved = len(_compressor(None).compress(data)) - len(_compressor(k).compress(data))
         if saved > 0 and not (hinted and not _HINT.search(text, start, end)):
             confirmed.append((score, share, saved, -k, Notice(WORDINGS[k][0], share, saved, differences, start, end)))
-    kept = []
-    for *_, notice in sorted(confirmed, reverse=True):
-        at = bisect_left(kept, notice.start, key=lambda other: other.end)
-        if at == len(kept) or kept[at].start >= notice.end:
-            kept.insert(at, notice)
-    return kept
+    kept, unclear = [], set()
+    for score, share, *_, notice in sorted(confirmed, reverse=True):
+        at = bisect_right(kept, notice.start, key=lambda other: other[0].end)
+        if at == len(kept) or kept[at][0].start >= notice.end:
+            kept.insert(at, (notice, score, share))
+        elif kept[at][1:] == (score, share) and kept[at][0].licence != notice.licence:
+            unclear.add(kept[at][0])
+    return [notice for notice, *_ in kept if notice not in unclear]
 
 
 def best_wording(line: str) -> tuple[str, float, int, str] | None:

@@ -49,6 +49,29 @@ def test_changed_notices_in_texts_without_line_breaks():
         ("GPL-3.0", "-work +program"), ("BSD-3-Clause", "-the -following +any +these")]
 
 
+HEADER = """{mark} This program is free software; you can redistribute it and/or modify
+{mark} it under the terms of the GNU {name} Public License as published by
+{mark} the Free Software Foundation; either version {version} of the License, or
+{mark} (at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", " *", "#", "--", "//"])
+@pytest.mark.parametrize("name, version, licence", [
+    ("General", "2", "GPL-2.0-or-later"), ("General", "3", "GPL-3.0-or-later"), ("Lesser General", "2.1", "LGPL-2.1-or-later"),
+    ("Lesser General", "3", "LGPL-3.0-or-later"), ("Affero General", "3", "AGPL-3.0-or-later")])
+def test_wrapped_headers(mark, name, version, licence):
+    found = notices("A first line.\n" + HEADER.format(mark=mark, name=name, version=version) + "\nfrom here on, code")
+    assert [(n.licence, n.likeness, n.differences) for n in found] == [(licence, 1.0, "")]
+
+
+@pytest.mark.parametrize("text", [
+    "it under the terms of the GNU General Public License as published by", HEADER.format(mark="#", name="General", version="1"),
+    "Licensed under the Apache License, Version 1.1 (the \"License\");\nyou may not use this file except in compliance with the License."])
+def test_parts_that_name_no_known_version(text):
+    assert notices(text) == []
+
+
 def test_odd_rows(spark, table):
     rows = [(1, None, "a"), (2, "", "b"), (3, f"x\n{WORDINGS[0][1]}\r\n\nAll rights reserved.", "c"), (4, "x" * 200_000, "d"),
             (5, WORDINGS[0][1], "e"), (5, WORDINGS[0][1], "e")]
