@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from drawstats.llm.common import read_columns, stored
 from drawstats.session import ship_package
 
-SHARD_KEYS = 500_000  # digests that one filter holds, about 0.6 MB
+SHARD_KEYS = 500_000  # digests that one filter (about 0.6 MB) holds, or that are screened at once
 FILTER_SCHEMA = "shard int, seed long, segment int, segments int, marks binary"
 
 
@@ -131,7 +131,7 @@ def merge_batch(documents: DataFrame, snapshot: DataFrame, incoming: DataFrame)
     ``group_size``); ``documents`` holds the texts of both.  Returns the same
     columns with one row per distinct text.
     """
-    shards = 1 + snapshot.count() // SHARD_KEYS
+    shards = 1 + max(snapshot.count(), incoming.count()) // SHARD_KEYS
     shard = F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int").alias("shard")
     filters = (snapshot.select("digest", shard).groupBy("shard").applyInPandas(_build, FILTER_SCHEMA))
     maybe = stored(incoming.select("digest", shard).groupBy("shard").cogroup(filters.groupBy("shard"))
