@@ -178,11 +178,22 @@ def exact_copies(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents with one of each group of identical texts kept, all columns unchanged."""
-    dropped = stored(exact_copies(documents).where("NOT kept").select("doc_id", F.unhex("text_sha256").alias("digest")),
-                     "exact_copies_dropped")
-    same = documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (text_digest(documents["text"]) == dropped["digest"])
-    return documents.join(dropped, same, "left_anti")
+    """The documents with one of each group of identical texts kept, all columns unchanged.
+
+    Of rows with the same id and text, too, one stays: always the same one, whatever their other columns hold.
+    """
+    shared = stored(exact_copies(documents).where("group_size > 1")
+                    .groupBy("doc_id", F.unhex("text_sha256").alias("digest"), "kept").agg(F.count("*").alias("rows"))
+                    .where("NOT kept OR rows > 1"), "exact_copies_shared")
+    same = lambda some: documents["doc_id"].eqNullSafe(some["doc_id"]) & (text_digest(documents["text"]) == some["digest"])
+    single = documents.join(shared, same(shared), "left_anti")
+    repeated = shared.where("kept")
+    if not repeated.limit(1).count():
+        return single
+    row = F.struct("*")
+    one = (documents.join(repeated, same(repeated), "left_semi").groupBy("doc_id", text_digest(F.col("text")))
+           .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")))
+    return single.union(one.select("row.*"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
