@@ -108,7 +108,7 @@ def search_tile(coder: Coder, nearest: int):
             asked, asked_norms, asked_units = _unit(queries["embedding"])
             codes = coder.codes(asked_units)
             for k, query in enumerate(queries["vec_id"].to_numpy()):
-                radius, tried = coder.bits // 8, -1
+                radius, tried = max(1, coder.bits // 8), -1
                 while radius > tried:
                     tried = radius
                     near = index.within(codes[k], radius)

@@ -55,6 +55,13 @@ def test_recall_over_many_clustered_vectors(spark, table):
     assert recall(found, exact(rows, range(0, 3000, 50))) >= 0.95
 
 
+def test_few_vectors_find_all_others(spark, table):
+    rng = np.random.default_rng(5)
+    vectors = table([(i, v.tolist(), "x") for i, v in enumerate(rng.normal(size=(6, 16)))], SCHEMA)
+    found = by_query(nearest_vectors(vectors, vectors).collect())
+    assert {q: set(near) for q, near in found.items()} == {q: set(range(6)) - {q} for q in range(6)}
+
+
 def test_ties_and_unusable_vectors(spark, table):
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(10)] + [(20, None), (21, [0.0] * 3), (22, [1.0, None, 1.0]),
             (23, [float("nan"), 1.0, 1.0]), (24, [float("inf"), 1.0, 1.0]), (25, [1.0]), (26, [])]
