@@ -152,6 +152,12 @@ def last_draw_day(ts: str | Column, cutoff: str | Column, tz: str | None = None)
             .otherwise(F.date_sub(day, 1)))
 
 
+def local_instant(ts: str | Column, zone: str | Column) -> Column:
+    """The instant at which clocks in ``zone`` show the wall-clock time ``ts``, whatever the session's zone."""
+    utc = F.convert_timezone(_col(zone), F.lit("UTC"), _col(ts))
+    return F.timestamp_micros(F.unix_date(F.to_date(utc)).cast("bigint") * 86_400_000_000 + time_of_day_micros(utc))
+
+
 def percent_label(c: str | Column) -> Column:
     """A share as display text with two decimals and a percent sign, such as ``'49.75%'``.
 

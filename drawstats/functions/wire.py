@@ -68,11 +68,13 @@ def decoded_fields(parsed: str = "parsed", text: str = "text") -> list[Column]:
     p = F.col(parsed)
     # Spark's reader stops after the first complete value, so "{..}{..}" or
     # "{..}, {..}" would pass as one object.  Wrapped as "[" + text + ",0]", a
-    # single value makes an array of exactly two elements; two values make
-    # more, or invalid JSON.  Counting skips nested content, and it is checked
-    # last, so only values that parsed as an object pay for it.
-    wrapped = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
-    is_object = (p.isNotNull() & p[_CORRUPT].isNull() & F.col(text).rlike(r"\}\s*\z") & (wrapped == 2))
+    # single value makes an array of exactly two elements, and as the first of two
+    # members it makes an object with two keys.  Text that closes one wrapping
+    # itself breaks the other.  Both skip nested content and are checked last, so
+    # only values that parsed as an object pay for them.
+    elements = F.json_array_length(F.concat(F.lit("["), F.col(text), F.lit(",0]")))
+    members = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), F.col(text), F.lit(',"w":0}'))))
+    is_object = (p.isNotNull() & p[_CORRUPT].isNull() & F.col(text).rlike(r"\}\s*\z") & (elements == 2) & (members == 2))
     corrupt = ~F.coalesce(is_object, F.lit(False))
     return [F.when(~corrupt, p[f]).alias(f) for f in WIRE_FIELDS] + [corrupt.alias("corrupt")]
 

@@ -71,7 +71,7 @@ def _attributes(text: str) -> dict[str, str]:
     return out
 
 
-def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[str]]:
+def element_texts(html: str | None, selectors: Sequence[Selector], order: list[int] | None = None) -> list[list[str]]:
     """Texts of the elements matching each selector, in document order.
 
     A selector is (tag, attribute, value): the tag name is matched without
@@ -82,8 +82,10 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
     element.  An end tag closes the most recent open element of its name and any
     left open inside it; a stray end tag is ignored.  A '<' with no '>' behind it
     is text; once a quote is never closed, quotes no longer protect a '>'.  Time
-    is linear in the length of the page.  A NULL page has no elements.
+    is linear in the length of the page.  A NULL page has no elements.  The number of
+    the selector of every element found, in document order, is added to ``order``.
     """
+    order = [] if order is None else order
     found: list[list[str]] = [[] for _ in selectors]
     if html is None:
         return found
@@ -133,6 +135,7 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
                     for attr, values in wanted.items():
                         for i in values.get(attrs.get(attr), ()):
                             found[i].append(text)
+                            order.append(i)
                 continue
             # Raw-text and void elements take the general path.
             m = _TAG_NAME.match(html, m.start())
@@ -163,6 +166,7 @@ def element_texts(html: str | None, selectors: Sequence[Selector]) -> list[list[
                         # Reserve the element's place in document order; its
                         # text is known only when it closes.
                         found[i].append("")
+                        order.append(i)
                         captures.append((i, len(found[i]) - 1, []))
             if name in _RAW_END:
                 raw_end = _RAW_END[name].search(html, pos)

@@ -21,6 +21,7 @@ from drawstats.operators.pages import (
     extract_tier as tier_rows,
     misaligned,
 )
+from drawstats.operators.recovery import lists_by_heading, usable_lists
 from drawstats.plans.analysis import draws as stored_draws
 from drawstats.schema import DRAW_COLUMNS, DRAW_FIELDS
 from drawstats.session import run_folder
@@ -146,6 +147,30 @@ def backfill_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_page_history(spark, folder)
 
 
+def load_all_pages(pages: DataFrame, root: str, load: str) -> None:
+    """Add the draws of fetched pages to the typed history, also those of misaligned pages.
+
+    Works as ``load_backfill_pages`` does, but gives each number of a misaligned
+    page to the date heading that it stands under; such draws are marked
+    ``recovered``.  Only pages on which that is ambiguous are set aside whole.
+    """
+    keep = ("page_id", "series")
+    folder = lambda table: f"{root}/{table}/load={load}"
+    parsed = store.write_part(lists_by_heading(pages.where(F.col("http_status") == 200), keep), folder("parsed"))
+    draws = draws_from_lists(usable_lists(parsed, keep), (*keep, "recovered"))
+    draws.where(F.col("draw_date").isNotNull()).write.mode("overwrite").parquet(folder("history"))
+    undated = draws.where(F.col("draw_date").isNull()).withColumn("reason", F.lit("undated_draw"))
+    ambiguous = parsed.where("NOT aligned AND placed IS NULL").select(*keep, "lists", F.lit("ambiguous_page").alias("reason"))
+    undated.unionByName(ambiguous, allowMissingColumns=True).write.mode("overwrite").parquet(folder("quarantine"))
+
+
+def recover_pages_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all fetched pages, misaligned ones included, into a new typed history and return what was appended."""
+    folder = run_folder(spark, "recover_pages_to_history")
+    load_all_pages(read_pages(spark, data_dir), folder, "all")
+    return spark.read.parquet(f"{folder}/history").select("page_id", "pos", "series", *DRAW_COLUMNS, "recovered")
+
+
 def audit_history_against_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw days shown on well-formed pages that the stored history lacks or holds with another special prize."""
     pages = read_pages(spark, data_dir).where(F.col("http_status") == 200)
