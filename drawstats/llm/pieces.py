@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ from drawstats.session import ship_package
 
 SPACE = "▁"  # how pieces write a space
 LONG = 48  # characters beyond which a cut is merged on its own
-KEPT = 400_000  # cuts whose pieces a worker keeps at most
-BATCH_CHARS = 3_000_000  # text that is encoded at once
+KEPT_BYTES = 24_000_000  # cuts and their pieces that a worker keeps, with their overhead
+BATCH_CHARS = 300_000  # text that is encoded at once, unless one text alone is longer
 NEVER = np.int64(1) << 40  # the rank of symbols that do not merge
 
 _BY_SPACE = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
@@ -323,6 +324,7 @@ class Codec:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.cut_ids = _Flat(np.int32)
+        self.kept = 0
 
     def _cuts(self, text: str) -> list[str]:
         """The text cut before every space that follows another character, and inside long cuts
@@ -345,7 +347,7 @@ class Codec:
 
         The end id closes every text; its span is empty.
         """
-        if len(self.known) > KEPT:
+        if self.kept > KEPT_BYTES:
             self.forget()
         normal = [self.model.normalise(t) for t in texts]
         cuts = [self._cuts(n) for n, _ in normal]
@@ -354,6 +356,7 @@ class Codec:
         if new:
             self.cut_ids.add(*self.model.merge_many(new))
             known.update(zip(new, range(len(known), len(known) + len(new))))
+            self.kept = 170 * len(known) + self.cut_ids.data.nbytes
         per_text = np.fromiter(map(len, cuts), np.int64, len(cuts))
         rows = np.fromiter(map(known.__getitem__, chain.from_iterable(cuts)), np.int64, int(per_text.sum()))
         ids = self.cut_ids.gather(rows)
@@ -402,13 +405,14 @@ def _encode_batches(model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = codec(model)
         for batch in batches:
-            keys, texts = batch.column(0), batch.column(1).to_pylist()
-            start = 0
-            while start < len(texts):
+            # Only the texts encoded together become Python strings at one time.
+            keys, texts, start = batch.column(0), batch.column(1), 0
+            lengths = pc.utf8_length(texts).to_pylist()
+            while start < len(lengths):
                 end, chars = start, 0
-                while end < len(texts) and (end == start or chars + len(texts[end]) <= BATCH_CHARS):
-                    chars, end = chars + len(texts[end]), end + 1
-                ids, begins, ends, sizes = coder.encode(texts[start:end])
+                while end < len(lengths) and (end == start or chars + lengths[end] <= BATCH_CHARS):
+                    chars, end = chars + lengths[end], end + 1
+                ids, begins, ends, sizes = coder.encode(texts.slice(start, end - start).to_pylist())
                 offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
                 lists = [pa.ListArray.from_arrays(offsets, pa.array(x, pa.int32())) for x in (ids, begins, ends)]
                 yield pa.RecordBatch.from_arrays(
