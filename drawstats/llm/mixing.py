@@ -7,7 +7,8 @@ fractions: one document hands expected words to another until one of the two is
 certain, so the words taken from both stay as they were.  This happens in blocks of
 bounded size, long documents first; the one left open by each block goes up to the
 next level.  Some documents of every source wait for the last level, where they
-settle the long ones that are still open, so that what remains is a short one.
+settle the long ones that are still open.  If a long one remains even then, other
+documents of that level make up for its rounding.
 """
 
 from __future__ import annotations
@@ -90,12 +91,34 @@ def _trade(items: Column) -> Column:
     return F.aggregate(items, start, step)
 
 
+def _balanced(state: Column) -> Column:
+    """The settled items of a last trade, some turned round to make up for the item that is still open.
+
+    That one must go up or down by itself, which takes too many or too few words.
+    From the longest item on, each is turned from 1 to 0 or back if this brings the
+    words nearer to those due.
+    """
+    left = state["open"]
+    excess = F.coalesce((F.round(left["chance"]) - left["chance"]) * left["size"], F.lit(0.0))
+    start = F.struct(excess.alias("excess"), F.slice(state["done"], 1, 0).alias("done"))
+
+    def step(so_far: Column, item: Column) -> Column:
+        turned = so_far["excess"] + F.when(item["chance"] > 0.5, -item["size"]).otherwise(item["size"])
+        better = F.abs(turned) < F.abs(so_far["excess"])
+        chance = F.when(better, 1.0 - F.round(item["chance"])).otherwise(item["chance"])
+        new = F.struct(item["size"].alias("size"), item["rank"].alias("rank"), item["doc_id"].alias("doc_id"), chance.alias("chance"))
+        return F.struct(F.when(better, turned).otherwise(so_far["excess"]).alias("excess"),
+                        F.concat(so_far["done"], F.array(new)).alias("done"))
+
+    return F.aggregate(F.sort_array(state["done"], False), start, step)["done"]
+
+
 def rounded_copies(due: DataFrame) -> DataFrame:
     """Whole copy numbers for ``doc_id``, ``source``, ``size`` and ``due`` (expected copies).
 
     Returns ``doc_id``, ``source``, ``size`` and ``copies``, one row per input row,
     each the whole number below or above ``due``; the words taken from a source are
-    those due, to within half of the last document that was open.
+    those due, to within half of a short document where it has enough of them.
     """
     near = F.round("due")
     whole = F.when(F.abs(F.col("due") - near) < ROUNDED, near).otherwise(F.floor("due")).cast("long")
@@ -115,7 +138,8 @@ def rounded_copies(due: DataFrame) -> DataFrame:
             level = level.unionByName(reserve.withColumn("block", F.lit(0).cast("long")))
         traded = stored(level.groupBy("source", "whole", "block").agg(_trade(F.sort_array(F.collect_list("item"), False))
                                                                       .alias("state")), "mixing_level")
-        done.append(traded.select("source", "whole", F.explode("state.done").alias("item")).select(
+        settled = _balanced(F.col("state")) if count == 1 else F.col("state.done")
+        done.append(traded.select("source", "whole", F.explode(settled).alias("item")).select(
             "item.doc_id", "source", "item.size", (F.col("whole") + F.round("item.chance").cast("long")).alias("copies")))
         level = traded.where("state.open IS NOT NULL").select(
             "source", "whole", F.floor(F.col("block") / BLOCK).alias("block"), F.col("state.open").alias("item"))

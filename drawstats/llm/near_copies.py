@@ -10,10 +10,10 @@ A tree over all documents would have to live in one task, so documents first
 meet in blocks: those that agree in four smallest shingle hashes.  With 48 such
 chances two documents at the threshold miss each other once in 10^8.  Large
 groups of copies fill many blocks, so these are handled in two steps.  First
-every document of a block is compared with the block's smallest one, which
-links most copies at a cost linear in the block.  Then blocks that still hold
-unconnected documents are joined by trees, where pairs that are already
-connected are passed over.
+every document of a block meets the block's smallest one, which links most copies
+at a cost linear in the block; the bound on their points alone decides whether
+their sets are compared.  Then blocks that still hold unconnected documents are
+joined by trees, where pairs that are already connected are passed over.
 """
 
 from __future__ import annotations
@@ -140,6 +140,24 @@ def _tree_join(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def _within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose points leave room for enough shared shingles."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 2000):
+            part = batch.slice(start, 2000)
+            one, other = (np.frombuffer(b"".join(part.column(k).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
+                          for k in (2, 3))
+            kept = may_link(np.minimum(one, other).sum(axis=1), one.sum(axis=1), other.sum(axis=1))
+            yield part.select([0, 1]).filter(pa.array(kept))
+
+
+def possible(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Those pairs ``a``, ``b`` that the summed minima of their points do not rule out."""
+    side = lambda name: members.select(F.col("id").alias(name), F.col("point").alias(f"point_{name}"))
+    met = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    return met.select("a", "b", "point_a", "point_b").mapInArrow(_within_bound, "a bigint, b bigint")
+
+
 def linked(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose shingle sets overlap enough."""
     pairs = stored(pairs.distinct(), "near_copies_pairs")
@@ -175,8 +193,8 @@ def near_copies(documents: DataFrame) -> DataFrame:
     shared = stored(routes.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
                     .where("first_id < last_id").select("key", "first_id"), "near_copies_blocks")
     routes = stored(routes.join(shared, "key"), "near_copies_routes")
-    links = stored(linked(documents, routes.where("id <> first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))),
-                   "near_copies_links")
+    met = routes.where("id <> first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
+    links = stored(linked(documents, possible(met, members)), "near_copies_links")
     parts = components(links)
     # Blocks whose members are not all connected yet.
     labelled = routes.select("key", "id").join(parts, "id", "left").select(
@@ -196,7 +214,10 @@ def near_copies(documents: DataFrame) -> DataFrame:
 
 
 def without_near_copies(documents: DataFrame) -> DataFrame:
-    """The documents with the smallest id of each group of near copies kept, all columns unchanged."""
+    """The documents with the smallest id of each group of near copies kept, all columns unchanged.
+
+    Documents without words (null and empty texts) resemble nothing and stay, as do rows without an id.
+    """
     dropped = stored(near_copies(documents).where("doc_id <> component_id").select("doc_id"), "near_copies_dropped")
     return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from drawstats.llm.mixing import mix, mixed_documents, source_targets
+from drawstats.llm.mixing import mix, mixed_documents, source_targets, source_mix
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -80,3 +80,18 @@ def test_small_tables(spark, table):
     assert (row["target"], row["taken"]) == (2.0, 2)
     sizes = spark.createDataFrame([("a", 0)], "source string, size long")
     assert [tuple(r) for r in source_targets(sizes).collect()] == [("a", 0, 0.0)]
+
+
+def test_stored_documents_meet_their_targets(spark, sf_dir):
+    """Each source misses its target by 2 percent or its median document at most, and reruns agree."""
+    mixed = source_mix(spark, sf_dir)
+    rows = mixed.collect()
+    sources = dict(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source").collect())
+    by_source = {}
+    for r in rows:
+        by_source.setdefault(sources[r["doc_id"]], []).append(r)
+    for docs in by_source.values():
+        median, target = sorted(r["size"] for r in docs)[len(docs) // 2], docs[0]["target"]
+        assert abs(sum(r["taken"] for r in docs) - target) <= max(0.02 * target, median)
+        assert all(r["taken"] <= 3 * r["size"] for r in docs)
+    assert sorted(source_mix(spark, sf_dir).collect()) == sorted(rows)
