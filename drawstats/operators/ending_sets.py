@@ -19,8 +19,8 @@ from drawstats.session import run_folder, ship_package
 from drawstats.streaming.store import write_part
 
 BLOCK_DAYS = 32_768
-GROUPS = 2_000  # groups of candidates that one task counts in a block
-_BLOCK = "block int, endings array<string>, bits binary"
+GROUPS = 500  # groups of candidates that one task counts in a block
+_BLOCK = "block int, endings array<string>, bits binary, size int"
 
 
 def endings_of_days(draws: DataFrame, width: int = 2) -> DataFrame:
@@ -38,26 +38,46 @@ def _packed(days: pd.DataFrame) -> pd.DataFrame:
     place, bits = {e: k for k, e in enumerate(names)}, np.zeros((len(names), -(-len(days) // 64) * 64), np.uint8)
     for day, endings in enumerate(days["endings"]):
         bits[[place[e] for e in endings], day] = 1
-    return pd.DataFrame({"block": [days["block"].iloc[0]], "endings": [names], "bits": [np.packbits(bits, axis=1).tobytes()]})
-
-
-def _count(blocks: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
-    """Days of one block on which each candidate comes up: a group's common endings and two of its last ones."""
-    found = []
-    for names, packed in zip(blocks["endings"], blocks["bits"]):
-        place = {e: k for k, e in enumerate(names)}
-        bits = np.frombuffer(packed, np.uint64).reshape(len(names), -1) if len(names) else None
-        for common, last in zip(groups["common"], groups["last"]):
-            last = sorted(e for e in last if e in place)
-            if len(last) < 2 or any(e not in place for e in common):
-                continue
-            rows = bits[[place[e] for e in last]]
-            for e in common:
-                rows = rows & bits[place[e]]
-            for k in range(len(last) - 1):
-                days = np.bitwise_count(rows[k] & rows[k + 1:]).sum(axis=1)
-                found += [(" ".join([*common, last[k], last[k + 1 + j]]), int(days[j])) for j in np.flatnonzero(days)]
-    return pd.DataFrame(found, columns=["endings", "days"])
+    return pd.DataFrame({"block": [days["block"].iloc[0]], "endings": [names], "bits": [np.packbits(bits, axis=1).tobytes()],
+                         "size": [len(days)]})
+
+
+def _counter(share: float):
+    """Counts candidates in one block of days: a group's common endings and two of its last ones.
+
+    Only those on at least ``share`` of the block's days are returned, and of a group
+    with ``wanted`` sets only these.
+    """
+    def count(blocks: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for names, packed, size in zip(blocks["endings"], blocks["bits"], blocks["size"]):
+            place, least = {e: k for k, e in enumerate(names)}, max(1, int(np.ceil(size * share - 1e-6)))
+            bits = np.frombuffer(packed, np.uint64).reshape(len(names), -1) if len(names) else None
+            for common, last, wanted in zip(groups["common"], groups["last"], groups["wanted"]):
+                last = sorted(e for e in last if e in place)
+                if len(last) < 2 or any(e not in place for e in common):
+                    continue
+                rows = bits[[place[e] for e in last]]
+                for e in common:
+                    rows = rows & bits[place[e]]
+                asked = None if wanted is None else set(wanted)
+                for k in range(len(last) - 1):
+                    days = np.bitwise_count(rows[k] & rows[k + 1:]).sum(axis=1)
+                    for j in np.flatnonzero(days >= least):
+                        endings = " ".join([*common, last[k], last[k + 1 + j]])
+                        if asked is None or endings in asked:
+                            found.append((endings, int(days[j])))
+        return pd.DataFrame(found, columns=["endings", "days"])
+    return count
+
+
+def _counted(packed: DataFrame, blocks: int, groups: DataFrame, share: float) -> DataFrame:
+    """``endings`` and ``days`` of candidates per block; groups are dealt over tiles, so no task holds all of them."""
+    tiles = 1 + groups.count() // GROUPS
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    tiled = groups.withColumn("tile", F.pmod(F.xxhash64("common", "last"), F.lit(tiles)).cast("int")).withColumn("block", every(blocks))
+    return packed.withColumn("tile", every(tiles)).groupBy("block", "tile").cogroup(
+        tiled.groupBy("block", "tile")).applyInPandas(_counter(share), "endings string, days long")
 
 
 def frequent_sets(days: DataFrame, smallest: int = 3, percent: float = 1, at_least: int = 10) -> DataFrame:
@@ -82,14 +102,18 @@ def frequent_sets(days: DataFrame, smallest: int = 3, percent: float = 1, at_lea
             part = level.select("endings", F.lit(size).alias("size"), "days")
             result = part if result is None else result.unionByName(part)
         names = F.split("endings", " ")
-        groups = level.groupBy(F.slice(names, 1, size - 1).alias("common")).agg(
+        groups = write_part(level.groupBy(F.slice(names, 1, size - 1).alias("common")).agg(
             F.collect_list(F.element_at(names, -1)).alias("last")).where(F.size("last") > 1)
-        groups = write_part(groups, f"{folder}/groups={size}")
-        tiles = 1 + groups.count() // GROUPS
-        every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-        tiled = groups.withColumn("tile", F.pmod(F.xxhash64("common", "last"), F.lit(tiles)).cast("int")).withColumn("block", every(blocks))
-        counted = packed.withColumn("tile", every(tiles)).groupBy("block", "tile").cogroup(
-            tiled.groupBy("block", "tile")).applyInPandas(_count, "endings string, days long")
+            .withColumn("wanted", F.lit(None).cast("array<string>")), f"{folder}/groups={size}")
+        # A set that is frequent overall is so in one block at least; those sets are then counted in all.
+        counted = _counted(packed, blocks, groups, least / total)
+        if blocks > 1:
+            likely = counted.select("endings").distinct()
+            split = F.split("endings", " ")
+            again = write_part(likely.groupBy(F.slice(split, 1, size - 1).alias("common")).agg(
+                F.array_distinct(F.flatten(F.collect_list(F.slice(split, -2, 2)))).alias("last"),
+                F.collect_list("endings").alias("wanted")), f"{folder}/likely={size}")
+            counted = _counted(packed, blocks, again, 0.0)
         size += 1
         level = write_part(counted.groupBy("endings").agg(F.sum("days").alias("days")).where(F.col("days") >= least),
                            f"{folder}/size={size}")
