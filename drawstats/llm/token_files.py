@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,37 +33,54 @@ MAGIC = b"IDPLANE1"
 TAIL = struct.Struct("<8q")
 BLOCK_IDS = 65_536
 FILE_IDS = 1 << 23  # a file is closed at the first document that ends behind so many ids
-KEPT_BYTES = 32_000_000  # size of words and ids that a worker remembers at most
+KEPT_BYTES = 64_000_000  # words and ids that a worker remembers, with their overhead
+BATCH_CHARS = 1_000_000  # texts that are encoded together, unless one alone is longer
 
 
 class WordEncoder:
     """Ids of a tokenizer that looks at each word, between spaces or line feeds, by itself.
 
     Each distinct word is encoded once by the library and remembered, up to a
-    bounded size.
+    bounded size.  New words go to the library in one call, with ``MARK`` between them.
     """
 
+    MARK = "\x1e"
+
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-        self.size = 0
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = list({w for w in words if w not in known})
+        mark = self._ids(self.MARK)
+        if len(mark) != 1:
+            raise ValueError("the tokenizer has no single id for the mark between words")
+        self.mark, self.known, self.size = mark[0], {}, 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        ids = self._ids(f" {self.MARK} ".join(words))
+        ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4
+        data, starts = ids.tobytes(), np.append(0, ends[:-1] + 4)
+        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
+        words = [text.replace("\n", " ").split(" ") for text in texts]
+        distinct = set(chain.from_iterable(words))
+        if self.size > KEPT_BYTES:
+            self.known, self.size = {}, 0
+        new = list(distinct - self.known.keys())
+        marked = [w for w in new if self.MARK in w]
+        if marked:
+            self.known.update((w, self._ids(w).tobytes()) for w in marked)
+            new = list(distinct - self.known.keys())
         if new:
-            found = [np.array(e.ids, "<u4").tobytes()
-                     for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            if self.size > KEPT_BYTES:
-                known = self.known = {w: known[w] for w in set(words) - set(new)}
-                self.size = 0
-            known.update(zip(new, found))
-            self.size += sum(map(len, found)) + sum(map(len, new)) + 150 * len(new)
-        return b"".join(map(known.__getitem__, words))
+            found = self._encode_words(new)
+            self.known.update(zip(new, found))
+            self.size += sum(map(len, new)) + sum(map(len, found)) + 180 * len(new)
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, w)) for w in words]
 
 
 def _planes(data: bytes, width: int, press: zstandard.ZstdCompressor) -> list[bytes]:
@@ -141,19 +159,37 @@ def file_documents(data: bytes) -> Iterator[tuple[int, int, bytes]]:
         place += length
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str], int]]:
+    """Ids and texts of a few rows at a time, and the partition that they are in."""
+    for batch in batches:
+        ids, texts, chars = [], [], 0
+        for k in range(batch.num_rows):
+            doc_id, text, partition = (column[k].as_py() for column in batch.columns)
+            if texts and chars + len(text) > BATCH_CHARS:
+                yield ids, texts, partition
+                ids, texts, chars = [], [], 0
+            ids.append(doc_id)
+            texts.append(text)
+            chars += len(text)
+        if texts:
+            yield ids, texts, partition
+
+
 def _write_batches(definition: str, end_id: int, file_ids: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def closed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"value": pa.array([file.closed(partition, place)], pa.binary())})
+
         encoder, closing = WordEncoder(definition), struct.pack("<I", end_id)
-        file, partition, place = IdFile(), 0, 0
-        for batch in batches:
-            for k in range(batch.num_rows):
-                doc_id, text, partition = (column[k].as_py() for column in batch.columns)
-                file.add(doc_id, encoder.encode(text) + closing)
+        file, place = IdFile(), 0
+        for doc_ids, texts, partition in _portions(batches):
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
+                file.add(doc_id, ids + closing)
                 if file.ids >= file_ids:
-                    yield pa.RecordBatch.from_pydict({"value": pa.array([file.closed(partition, place)], pa.binary())})
+                    yield closed()
                     file, place = IdFile(), place + 1
         if file.documents:
-            yield pa.RecordBatch.from_pydict({"value": pa.array([file.closed(partition, place)], pa.binary())})
+            yield closed()
     return write
 
 

@@ -68,8 +68,8 @@ def test_a_full_memory_of_words_changes_no_ids(library, monkeypatch):
     monkeypatch.setattr(token_files, "KEPT_BYTES", 500)
     with open(PATH, encoding="utf-8") as source:
         encoder = token_files.WordEncoder(source.read())
-    for text in [t or "" for t in ODD * 2]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library(text)
+    for texts in [[t or "" for t in ODD], ["a \x1e b", "\x1e", "x\x1ey"], ["", "It's"], []]:
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library(t) for t in texts]
 
 
 def test_no_documents(spark, table):
