@@ -181,7 +181,8 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     copies = stored(mix(documents).groupBy("doc_id").agg(F.max("copies").cast("int").alias("mix_copies"))
                     .where("mix_copies > 0"), "mixing_copies")
     spare = "_".join(["copy", *documents.columns])  # longer than the name of any column
-    return (documents.join(copies, documents["doc_id"].eqNullSafe(copies["doc_id"]))
+    # Merged at every size, so that a run's disk use grows in step with its input.
+    return (documents.join(copies.hint("merge"), documents["doc_id"].eqNullSafe(copies["doc_id"]))
             .select(*(documents[c] for c in documents.columns),
                     F.explode(F.sequence(F.lit(1), copies["mix_copies"])).alias(spare)).drop(spare))
 
