@@ -38,7 +38,8 @@ def repair_number(c: Column, digits: int) -> Column:
 
     Longer numbers stay as they are.
     """
-    number = clean_number(F.translate(c, *_foreign_digits()))
+    # Translating looks at every character, so only text that needs it is translated.
+    number = clean_number(F.when(c.rlike(r"[^\x00-\x7F]"), F.translate(c, *_foreign_digits())).otherwise(c))
     return F.when(F.length(number) < digits, F.lpad(number, digits, "0")).otherwise(number)
 
 
