@@ -1,12 +1,13 @@
 """Licence notices found by conditional compression.
 
 Texts are read as runs of words, so a notice is found whole however its lines
-are wrapped and whatever comment marks they begin with.  Where two words in a row
-are those of a known wording, the words around them are compared one by one, which
-tells versions of a licence apart and shows exactly what differs.  A notice that
-repeats a wording needs few bytes once the wording is known: it is compressed on
-its own and again with the wording as a raw Zstandard dictionary, and counts only
-if that saves bytes.
+are wrapped and whatever comment marks they begin with.  Stretches that share
+neighbouring words with known wordings are candidate blocks.  Each block is
+compressed on its own and again with every known wording as a raw Zstandard
+dictionary: the wording that saves most bytes comes first.  In that order wordings
+are compared with the text word by word, which confirms or rejects them and shows
+exactly what differs.  Where savings are too close to tell two wordings apart, the
+one with fewer differences wins.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drawstats.llm.common import read_columns
+from drawstats.llm.licence_texts import LICENCE_TEXTS
 from drawstats.session import ship_package
 
 # Usual wordings of licence notices, by SPDX identifier where there is one.
@@ -64,9 +66,14 @@ WORDINGS = [
 ]
 
 # A notice has one of these words.
-HINT = r"(?i)licen[cs]|rights\W+reserved|permission\W+is\W+hereby|public\W+domain|redistribut"
+HINT = r"(?i)licen[cs]|rights\W+reserved|permission\W+(?:is\W+hereby|to\W+use)|public\W+domain|redistribut"
 _HINT, _WORD = re.compile(HINT), re.compile(r"\w(?:[\w.+-]*\w)?")
 LIKE = 0.8  # share of equal words that confirms a wording
+SEED = 8  # equal words in a row from which a full text is compared
+CLAUSE = 12  # words in a row that are a clause of their own: a full text with one more or less is another licence
+BLOCK = 400  # most words of a block that are compressed together
+APART = 3  # words between two shared pairs of one block
+CLOSE = 8  # bytes by which savings must differ to tell two wordings apart
 FOUND = ["doc_id", "line_no", "licence", "likeness", "bytes_saved", "differences", "notice"]
 
 
@@ -85,10 +92,13 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+KNOWN = WORDINGS + LICENCE_TEXTS
+
+
 @functools.cache
 def _wordings() -> tuple[list[list[str]], dict[tuple[str, str], list[tuple[int, int]]]]:
     """The words of every wording, and where each pair of neighbouring words stands in them."""
-    split, pairs = [words(text) for _, text in WORDINGS], defaultdict(list)
+    split, pairs = [words(text) for _, text in KNOWN], defaultdict(list)
     for k, wording in enumerate(split):
         for i, pair in enumerate(zip(wording, wording[1:])):
             pairs[pair].append((k, i))
@@ -96,9 +106,22 @@ def _wordings() -> tuple[list[list[str]], dict[tuple[str, str], list[tuple[int,
 
 
 @functools.cache
-def _compressor(k: int | None) -> zstandard.ZstdCompressor:
-    known = None if k is None else zstandard.ZstdCompressionDict(WORDINGS[k][1].encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+def _compressors() -> tuple[zstandard.ZstdCompressor, list[zstandard.ZstdCompressor]]:
+    """A plain compressor, and one for each wording that knows it."""
+    def with_known(wording: list[str]) -> zstandard.ZstdCompressor:
+        known = zstandard.ZstdCompressionDict(" ".join(wording).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        known.precompute_compress(level=19)
+        return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False)
+    return zstandard.ZstdCompressor(level=19, write_content_size=False), [with_known(w) for w in _wordings()[0]]
+
+
+@functools.lru_cache(maxsize=2_000)
+def savings(block: str) -> tuple[int, ...]:
+    """Bytes that each known wording saves when a block of words is compressed."""
+    plain, known = _compressors()
+    data = block.encode()
+    alone = len(plain.compress(data))
+    return tuple(alone - len(compressor.compress(data)) for compressor in known)
 
 
 def _best_run(matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -162,6 +185,36 @@ def _compare(wording: list[str], own: list[str], lines: list[int], low: int, hig
     return max(filter(None, found), key=lambda f: (f[1], f[0]), default=None)
 
 
+def _compare_text(wording: list[str], own: list[str], low: int, high: int) -> tuple[float, int, int, int, str] | None:
+    """The same for a full licence text, which must stand there whole, with no clause more or less."""
+    matcher = difflib.SequenceMatcher(None, wording, own[low:high], autojunk=False)
+    run = _best_run([(a, b + low, size) for a, b, size in matcher.get_matching_blocks() if size])
+    if not run:
+        return None
+    first, end = run[0][1], run[-1][1] + run[-1][2]
+    missing, added, at, place = [], [], 0, first
+    for a, b, size in [*run, (len(wording), end, 0)]:
+        if max(a - at, b - place) >= CLAUSE:
+            return None
+        missing, added, at, place = missing + wording[at:a], added + own[place:b], a + size, b + size
+    equal = len(wording) - len(missing)
+    share = equal / max(len(wording), end - first)
+    if share < LIKE:
+        return None
+    return share, equal - len(missing) - len(added), first, end - 1, " ".join([f"-{w}" for w in missing] + [f"+{w}" for w in added])
+
+
+def _blocks(shared: list[int], own: list[str]) -> dict[int, tuple[int, ...]]:
+    """For every place where a shared pair of words begins, the savings of the block around it."""
+    found, block = {}, []
+    for j in [*shared, None]:
+        if block and (j is None or j - block[-1] > APART + 1 or j - block[0] >= BLOCK):
+            found.update(dict.fromkeys(block, savings(" ".join(own[block[0]:block[-1] + 2]))))
+            block = []
+        block.append(j)
+    return found
+
+
 def notices(text: str, hinted: bool = True) -> list[Notice]:
     """The licence notices of a text in their order, none of which overlap.
 
@@ -184,35 +237,42 @@ def notices(text: str, hinted: bool = True) -> list[Notice]:
             near.extend(range(max(done, at - reach), min(len(own), at + reach)))
             done = max(done, min(len(own), at + reach))
     # Runs of equal words by wording and by how far the text is ahead of it.
-    runs, growing = [], {}
-    for j in near:
-        for k, i in pairs.get((own[j], own[j + 1]), ()) if j + 1 < len(own) else ():
+    runs, growing, shared = [], {}, [j for j in near if j + 1 < len(own) and (own[j], own[j + 1]) in pairs]
+    for j in shared:
+        for k, i in pairs[own[j], own[j + 1]]:
             start, end = growing.get((k, j - i), (j, j))
             growing[k, j - i] = (start, j + 1) if end == j else (j, j + 1)
-            runs.append((growing[k, j - i][1] - growing[k, j - i][0], k, j - i))
-    found, seen = set(), defaultdict(set)
-    for _, k, ahead in sorted(runs, key=lambda run: (-run[0], run[1:])):
-        if ahead in seen[k]:
+            runs.append((growing[k, j - i][1] - growing[k, j - i][0], k, j - i, j))
+    saved = _blocks(shared, own)
+    kept, unclear, seen = [], set(), defaultdict(set)
+    for size, k, ahead, j in sorted(runs, key=lambda run: (-saved[run[3]][run[1]], -run[0], run[1:])):
+        full = k >= len(WORDINGS)
+        saves = saved[j][k]
+        if saves <= 0 or ahead in seen[k] or full and size + 1 < SEED:
             continue
-        slack = 1 + len(split[k]) // 4
+        at = bisect_right(kept, places[j][0], key=lambda other: other[0].end)
+        if at < len(kept) and kept[at][0].start <= places[j][0] and kept[at][0].bytes_saved > saves + CLOSE:
+            continue  # another wording that saves clearly more stands here
         seen[k].add(ahead)
-        compared = _compare(split[k], own, lines, max(0, ahead - slack), max(0, ahead + len(split[k]) + slack))
-        if compared:
-            found.add((k, *compared))
-    confirmed = []
-    for k, share, score, first, last, differences in found:
+        slack = 1 + len(split[k]) // 4
+        low, high = max(0, ahead - slack), max(0, ahead + len(split[k]) + slack)
+        compared = _compare_text(split[k], own, low, high) if full else _compare(split[k], own, lines, low, high)
+        if not compared:
+            continue
+        share, score, first, last, differences = compared
         start, end = places[first][0], places[last][1]
-        data = text[start:end].encode()
-        saved = len(_compressor(None).compress(data)) - len(_compressor(k).compress(data))
-        if saved > 0 and not (hinted and not _HINT.search(text, start, end)):
-            confirmed.append((score, share, saved, -k, Notice(WORDINGS[k][0], share, saved, differences, start, end)))
-    kept, unclear = [], set()
-    for score, share, *_, notice in sorted(confirmed, reverse=True):
-        at = bisect_right(kept, notice.start, key=lambda other: other[0].end)
-        if at == len(kept) or kept[at][0].start >= notice.end:
-            kept.insert(at, (notice, score, share))
-        elif kept[at][1:] == (score, share) and kept[at][0].licence != notice.licence:
-            unclear.add(kept[at][0])
+        if hinted and not _HINT.search(text, start, end):
+            continue
+        new = Notice(KNOWN[k][0], share, saves, differences, start, end), score, share
+        at = bisect_right(kept, start, key=lambda other: other[0].end)
+        over = bisect_left(kept, end, lo=at, key=lambda other: other[0].start)
+        if at == over:
+            kept.insert(at, new)
+        elif over == at + 1 and kept[at][0].bytes_saved <= saves + CLOSE:
+            if kept[at][1:] < new[1:]:
+                kept[at] = new
+            elif kept[at][1:] == new[1:] and kept[at][0].licence != new[0].licence:
+                unclear.add(kept[at][0])
     return [notice for notice, *_ in kept if notice not in unclear]
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from drawstats.llm.licences import WORDINGS, best_wording, document_licences, licence_notices, notices
+from drawstats.llm import licences
+from drawstats.llm.licence_texts import LICENCE_TEXTS
+from drawstats.llm.licences import KNOWN, WORDINGS, best_wording, document_licences, licence_notices, notices, savings, words
 
 
 @pytest.mark.parametrize("licence, wording", WORDINGS)
@@ -72,6 +74,38 @@ def test_parts_that_name_no_known_version(text):
     assert notices(text) == []
 
 
+@pytest.mark.parametrize("licence, text", LICENCE_TEXTS)
+@pytest.mark.parametrize("layout", [str, str.lower, lambda text: " * " + text.replace("\n", "\n * "), lambda text: " ".join(text.split())])
+def test_full_texts(licence, text, layout):
+    found = notices(f"A first line.\n\n{layout(text)}\n\nfrom here on, code")
+    assert [(n.licence, n.likeness, n.differences) for n in found] == [(licence, 1.0, "")]
+
+
+def test_neighbouring_and_changed_full_texts():
+    text = "\n\n".join(text for _, text in LICENCE_TEXTS).replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS AND CONTRIBUTORS")
+    found = notices(text)
+    assert [n.licence for n in found] == [licence for licence, _ in LICENCE_TEXTS]
+    assert {n.differences for n in found if n.licence.startswith("BSD")} == {"-copyright -holders +regents"}
+
+
+def test_savings_rank_the_wordings(monkeypatch):
+    for k, (licence, text) in enumerate(KNOWN):
+        saved = savings(" ".join(words(text)))
+        assert saved[k] >= max(saved) - licences.CLOSE, licence
+    line = "This program is licensed under the GNU Lesser General Public License, version 3."
+    assert [n.licence for n in notices(line)] == ["LGPL-3.0"]
+    # With the savings of the plain and the lesser licence swapped, the other wording is the one confirmed.
+    names = [licence for licence, _ in KNOWN]
+    plain, lesser = names.index("GPL-3.0"), names.index("LGPL-3.0")
+
+    def swapped(block):
+        saved = list(savings(block))
+        saved[plain], saved[lesser] = saved[lesser] + 2 * licences.CLOSE, saved[plain]
+        return tuple(saved)
+    monkeypatch.setattr(licences, "savings", swapped)
+    assert [(n.licence, n.differences) for n in notices(line)] == [("GPL-3.0", "-work +program +lesser")]
+
+
 def test_odd_rows(spark, table):
     rows = [(1, None, "a"), (2, "", "b"), (3, f"x\n{WORDINGS[0][1]}\r\n\nAll rights reserved.", "c"), (4, "x" * 200_000, "d"),
             (5, WORDINGS[0][1], "e"), (5, WORDINGS[0][1], "e")]
