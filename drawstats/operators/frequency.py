@@ -153,6 +153,13 @@ def _chi_square_tail(freedom: int):
     return probability
 
 
+def undisputed_endings(draws: DataFrame) -> DataFrame:
+    """The special's two-digit ending (0 to 99) of every series day whose stored specials all agree, once each."""
+    days = (draws.where(F.col("special").isNotNull()).groupBy("series", "draw_date")
+            .agg(F.min("special").alias("special"), F.max("special").alias("other")).where("special = other"))
+    return days.select("series", "draw_date", ending("special", 2).cast("int").alias("ending"))
+
+
 def ending_fairness(draws: DataFrame) -> DataFrame:
     """Per series: Pearson's chi-square test of its special's two-digit endings against an even spread.
 
@@ -161,9 +168,7 @@ def ending_fairness(draws: DataFrame) -> DataFrame:
     at least as far; below 1e-12 it is 0.
     """
     ship_package(draws.sparkSession)
-    days = (draws.where(F.col("special").isNotNull()).groupBy("series", "draw_date")
-            .agg(F.min("special").alias("special"), F.max("special").alias("other")).where("special = other"))
-    counts = days.groupBy("series", ending("special", 2).cast("int").alias("ending")).agg(F.count(F.lit(1)).alias("n"))
+    counts = undisputed_endings(draws).groupBy("series", "ending").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("series").agg(F.sum("n").alias("days"), F.sum(F.col("n") * F.col("n")).alias("squares"))
     # The sum of (n - days/100)^2 / (days/100) over all 100 endings, from whole numbers.
     chi = (F.col("squares") * 100 - F.col("days") * F.col("days")) / F.col("days")

@@ -43,11 +43,11 @@ def repair_number(c: Column, digits: int) -> Column:
     return F.when(F.length(number) < digits, F.lpad(number, digits, "0")).otherwise(number)
 
 
-def repair_history(raw: DataFrame, digits: dict[int, int]) -> DataFrame:
+def repair_history(raw: DataFrame, digits: dict[int, int], keep: tuple[str, ...] = ("series",)) -> DataFrame:
     """Every raw record with its repaired draw and whether loading alone gives another one.
 
     ``digits`` is the usual number of digits per tier.  ``draw_date`` is NULL
-    in records beyond repair.  The ten raw fields are kept in front.
+    in records beyond repair.  ``keep`` and the nine wire fields are kept in front.
     """
     def tier(field: str, k: int) -> Column:
         return F.transform(F.split(stripped(field), " "), lambda x: repair_number(x, digits.get(k, 0)))
@@ -55,6 +55,6 @@ def repair_history(raw: DataFrame, digits: dict[int, int]) -> DataFrame:
     fixed = [repair_date(stripped(DATE_FIELD)).alias("draw_date"),
              repair_number(stripped(SPECIAL_FIELD), digits.get(0, 0)).alias("special"),
              *[tier(field, k).alias(c) for k, (field, c) in enumerate(zip(TIER_FIELDS, PRIZE_COLUMNS), start=1)]]
-    both = raw.select("series", *WIRE_FIELDS, *fixed, F.struct(*typed_draw_columns()).alias("loaded"))
+    both = raw.select(*keep, *WIRE_FIELDS, *fixed, F.struct(*typed_draw_columns()).alias("loaded"))
     same = F.struct(*DRAW_COLUMNS).eqNullSafe(F.col("loaded"))
     return both.withColumn("repaired", ~same).drop("loaded")
