@@ -4,22 +4,22 @@ A result page lists many draws.  Each draw is a ``span`` with id
 ``result_date`` followed by one ``div`` per number with id ``rs_<tier>_<slot>``;
 the ids repeat once per draw and draws pair up by position.
 
-The only Python step is one pass of a compiled-regex markup scanner per page, run as an Arrow-batched pandas UDF, which returns the text of every
-wanted element in document order.  Pairing, cleaning and date parsing are
+The only Python step is one pass of a compiled-regex markup scanner per page, run
+as an Arrow UDF, which returns the text of every wanted element in document order.  Pairing, cleaning and date parsing are
 Spark expressions over those lists.  Pages are independent, so extraction
 needs no shuffle: it scales with the number of scan tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 import re
 from html import unescape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from drawstats.functions.columns import clean_number, date_token, parse_wire_date, slot_id
 from drawstats.schema import PRIZE_COLUMNS, TIERS, slot_ids
@@ -32,6 +32,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 
 DATE_SELECTOR: Selector = ("span", "id", "result_date")
 
+PART_CHARS = 2_000_000  # HTML whose parsed elements are held at once, unless one page alone is longer
+TEXT_LISTS = pa.list_(pa.list_(pa.string()))
+
 
 def draw_selectors() -> list[Selector]:
     """The 28 element lists of a page: the draw dates, then every slot in tier order."""
@@ -187,29 +190,40 @@ def element_texts(html: str | None, selectors: Sequence[Selector], order: list[i
     return found
 
 
-def element_lists_udf(selectors: Sequence[Selector]):
-    """Pandas UDF: page HTML to ``array<array<string>>``, one list per selector."""
-    selectors = [tuple(s) for s in selectors]
+def page_udf(parse: Callable[[str | None], object], result: pa.DataType):
+    """Arrow UDF that applies ``parse`` to the HTML of every page.
 
-    @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))
-    def element_lists(html: pd.Series) -> pd.Series:
-        return pd.Series([element_texts(None if pd.isna(h) else h, selectors) for h in html], dtype=object)
+    Pages stay in Arrow memory until their turn, and results leave as soon as pages
+    of ``PART_CHARS`` are parsed, so a task holds few of them however many a batch has.
+    """
+    def parsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for pages in batches:
+            rows, chars = [], 0
+            for page in pages:
+                html = page.as_py()
+                rows.append(parse(html))
+                chars += len(html or "")
+                if chars >= PART_CHARS:
+                    yield pa.array(rows, result)
+                    rows, chars = [], 0
+            if rows:
+                yield pa.array(rows, result)
 
     # Marked nondeterministic so the optimizer never copies the call into a
     # pushed-down filter: each page is parsed exactly once per query.
-    return element_lists.asNondeterministic()
+    return F.arrow_udf(parsed, from_arrow_type(result)).asNondeterministic()
 
 
-def element_counts_udf(selectors: Sequence[Selector]):
-    """Pandas UDF: page HTML to ``array<int>``, the number of elements of every selector."""
+def element_lists_udf(selectors: Sequence[Selector]):
+    """Page HTML to ``array<array<string>>``, one list per selector."""
     selectors = [tuple(s) for s in selectors]
+    return page_udf(lambda html: element_texts(html, selectors), TEXT_LISTS)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def element_counts(html: pd.Series) -> pd.Series:
-        return pd.Series([[len(found) for found in element_texts(None if pd.isna(h) else h, selectors)] for h in html],
-                         dtype=object)
 
-    return element_counts.asNondeterministic()
+def element_counts_udf(selectors: Sequence[Selector]):
+    """Page HTML to ``array<int>``, the number of elements of every selector."""
+    selectors = [tuple(s) for s in selectors]
+    return page_udf(lambda html: [len(found) for found in element_texts(html, selectors)], pa.list_(pa.int32()))
 
 
 def page_element_lists(pages: DataFrame, selectors: Sequence[Selector], keep: Sequence[str] = ("page_id",),

@@ -9,8 +9,10 @@ import time
 from html.parser import HTMLParser
 
 import duckdb
+import pyarrow as pa
 import pytest
 
+from drawstats.operators import pages as parsing
 from drawstats.operators.pages import draw_selectors, element_texts, extract_draws, misaligned, draw_lists
 from drawstats.plans import pages as P
 from drawstats.schema import TIERS
@@ -325,3 +327,11 @@ def test_backfill_without_any_good_page(spark):
     folder = run_folder(spark, "test_backfill")
     P.load_backfill_pages(none, folder, "all")
     assert spark.read.schema(P.BACKFILL_SCHEMA).parquet(f"{folder}/history").count() == 0
+
+
+def test_element_texts_leave_in_parts(monkeypatch):
+    monkeypatch.setattr(parsing, "PART_CHARS", 100)
+    page = '<div id="a">1</div>' * 4
+    parts = list(parsing.element_lists_udf([("div", "id", "a")]).func(iter([pa.array([page] * 5 + [None]), pa.array([], pa.string())])))
+    assert [len(part) for part in parts] == [2, 2, 2]
+    assert pa.concat_arrays(parts).to_pylist() == [[["1"] * 4]] * 5 + [[[]]]

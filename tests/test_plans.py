@@ -4,6 +4,7 @@ filters and column pruning reach the Parquet scan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.util import PythonEvalType
 
 from drawstats.operators.history import ending_streaks
 from drawstats.plans import analysis as A
@@ -35,6 +36,11 @@ def test_extraction_parses_once_and_never_shuffles_by_key(spark, sf_dir, job):
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
+@pytest.mark.parametrize("job", [P.extract_elements], ids=lambda j: j.__name__)
+def test_pages_are_parsed_in_parts(spark, sf_dir, job):
+    assert f", {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\n" in plan_of(job(spark, sf_dir))
+
+
 def test_frequency_reads_two_columns(spark, sf_dir):
     plan = plan_of(A.ending_frequency_2(spark, sf_dir))
     assert "ReadSchema: struct<ngay:string,dacbiet:string>" in plan
