@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from drawstats.operators.pages import draw_selectors, element_texts
+from drawstats.operators.pages import TEXT_LISTS, draw_selectors, element_texts, page_udf
 from drawstats.session import ship_package
 
 
@@ -35,14 +35,11 @@ def under_headings(lists: Sequence[Sequence[str]], order: Sequence[int]) -> list
     return placed
 
 
-def _page_lists(html: pd.Series) -> pd.DataFrame:
-    rows = []
-    for page in html:
-        order: list[int] = []
-        lists = element_texts(None if pd.isna(page) else page, draw_selectors(), order)
-        aligned = len({len(found) for found in lists}) == 1
-        rows.append((lists, None if aligned else under_headings(lists, order)))
-    return pd.DataFrame(rows, columns=["lists", "placed"], dtype=object)
+def _page_lists(html: str | None) -> dict[str, list | None]:
+    order: list[int] = []
+    lists = element_texts(html, draw_selectors(), order)
+    aligned = len({len(found) for found in lists}) == 1
+    return {"lists": lists, "placed": None if aligned else under_headings(lists, order)}
 
 
 def lists_by_heading(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -52,8 +49,7 @@ def lists_by_heading(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> Da
     Pages are parsed once and never leave their task.
     """
     ship_package(pages.sparkSession)
-    # Nondeterministic, so that no filter repeats the call.
-    page_lists = F.pandas_udf(_page_lists, "lists array<array<string>>, placed array<array<string>>").asNondeterministic()
+    page_lists = page_udf(_page_lists, pa.struct([("lists", TEXT_LISTS), ("placed", TEXT_LISTS)]))
     parsed = pages.select(*keep, page_lists("html").alias("page"))
     sizes = F.transform("page.lists", F.size)
     return parsed.select(*keep, "page.*", (F.array_min(sizes) == F.array_max(sizes)).alias("aligned"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.util import PythonEvalType
 
 from drawstats.operators.history import ending_streaks
+from drawstats.operators.recovery import lists_by_heading
 from drawstats.plans import analysis as A
 from drawstats.plans import messages as M
 from drawstats.plans import pages as P
@@ -36,7 +37,11 @@ def test_extraction_parses_once_and_never_shuffles_by_key(spark, sf_dir, job):
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("job", [P.extract_elements], ids=lambda j: j.__name__)
+def pages_by_heading(spark, data_dir):
+    return lists_by_heading(read_pages(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [P.extract_elements, pages_by_heading], ids=lambda j: j.__name__)
 def test_pages_are_parsed_in_parts(spark, sf_dir, job):
     assert f", {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\n" in plan_of(job(spark, sf_dir))
 
