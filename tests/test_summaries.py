@@ -11,8 +11,9 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from drawstats.operators import ending_sets
-from drawstats.operators.coverage import window_coverage
+from drawstats.operators.coverage import WORD_DAYS, draw_day_words, window_coverage
 from drawstats.operators.ending_sets import frequent_sets
+from drawstats.operators.history import expected_draw_days
 from drawstats.plans import analysis, messages, pages, summaries, upkeep
 from tests.conftest import rows_of, sql_rows
 
@@ -53,6 +54,17 @@ def test_stored_coverage(spark, sf_dir):
     assert rows_of(summaries.window_day_coverage(spark, sf_dir)) == sorted(expected, key=repr)
 
 
+def test_draw_days_are_kept_as_bits(spark):
+    series = spark.createDataFrame([("a", 7, dt.date(1969, 11, 3), dt.date(1970, 6, 1)), ("b", 2, dt.date(2020, 1, 1), DAY),
+                                    ("c", 0, DAY, DAY), ("d", 7, DAY, None), ("e", 7, DAY, dt.date(2026, 3, 9)), ("f", None, DAY, DAY)],
+                                   "series string, dow int, first_draw date, anchor_date date")
+    words = draw_day_words(series).collect()
+    days = [(w.series, dt.date(1970, 1, 1) + dt.timedelta(days=w.word * WORD_DAYS + k))
+            for w in words for k in range(WORD_DAYS) if w.bits >> k & 1]
+    assert sorted(days, key=repr) == rows_of(expected_draw_days(series))
+    assert len(words) < 50 < len(days)
+
+
 def test_spans_over_many_bins_count_once(spark):
     at = lambda k: DAY + dt.timedelta(days=k)
     windows = spark.createDataFrame([("s", 0, at(0), at(1999)), ("s", 1, at(-10), at(-1)), ("t", 0, at(0), at(9))],
