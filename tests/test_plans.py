@@ -41,7 +41,7 @@ def pages_by_heading(spark, data_dir):
     return lists_by_heading(read_pages(spark, data_dir))
 
 
-@pytest.mark.parametrize("job", [P.extract_elements, pages_by_heading, P.page_fetch_summary], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [P.extract_elements, pages_by_heading, P.page_fetch_summary, P.first_draw_per_page], ids=lambda j: j.__name__)
 def test_pages_are_parsed_in_parts(spark, sf_dir, job):
     assert f", {PythonEvalType.SQL_SCALAR_ARROW_ITER_UDF}\n" in plan_of(job(spark, sf_dir))
 
