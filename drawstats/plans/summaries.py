@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from drawstats.functions.columns import ending
 from drawstats.operators.backfill import backfill_windows
-from drawstats.operators.coverage import page_spans, window_coverage
+from drawstats.operators.coverage import draw_day_words, page_spans, window_coverage
 from drawstats.operators.ending_sets import endings_of_days, frequent_sets
-from drawstats.operators.history import expected_draw_days
 from drawstats.operators.lag_summaries import daily_lag_summaries, lag_percentiles
 from drawstats.operators.messages import ingest_messages
 from drawstats.plans.analysis import LOADED_HISTORY_SQL, draws
@@ -50,7 +49,7 @@ def window_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many draw days of each backfill window the stored pages really cover."""
     series = read_table(spark, data_dir, "lottery_series")
     spans = store.write_part(page_spans(read_pages(spark, data_dir)), f"{run_folder(spark, 'window_day_coverage')}/spans")
-    return window_coverage(backfill_windows(series).select("series", "window", "start_date", "end_date"), expected_draw_days(series), spans)
+    return window_coverage(backfill_windows(series).select("series", "window", "start_date", "end_date"), draw_day_words(series), spans)
 
 
 def arrival_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
