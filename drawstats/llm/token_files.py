@@ -15,10 +15,12 @@ Documents stand in ascending order of their ids, file after file.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,54 +35,72 @@ MAGIC = b"IDPLANE1"
 TAIL = struct.Struct("<8q")
 BLOCK_IDS = 65_536
 FILE_IDS = 1 << 23  # a file is closed at the first document that ends behind so many ids
-KEPT_BYTES = 64_000_000  # words and ids that a worker remembers, with their overhead
-BATCH_CHARS = 1_000_000  # texts that are encoded together, unless one alone is longer
+KEPT_BYTES = 96_000_000  # pieces of text and their ids that a worker remembers, with their overhead
 
 
 class WordEncoder:
     """Ids of a tokenizer that looks at each word, between spaces or line feeds, by itself.
 
-    Each distinct word is encoded once by the library and remembered, up to a
-    bounded size.  New words go to the library in one call, with ``MARK`` between them.
+    The library encodes each distinct piece of text once; its ids are remembered, up to
+    a bounded size.  Pieces are whole words.  If the tokenizer ignores case and splits
+    words by ``SPLIT``, plain words are split first, as far fewer of their parts differ.
     """
 
-    MARK = "\x1e"
+    SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    # Plain text is ASCII and accented Latin letters, which no normal form changes.
+    PLAIN = re.compile("[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
+    # SPLIT for plain text in lower case; letters, the most frequent, are tried first.
+    PARTS = re.compile(r"[a-zß-öø-ÿ]+|[0-9]|'(?:s|t|re|ve|m|ll|d)|[^\sa-z0-9ß-öø-ÿ]+", re.ASCII)
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.normalizers import ByteLevel
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
-        mark = self._ids(self.MARK)
-        if len(mark) != 1:
-            raise ValueError("the tokenizer has no single id for the mark between words")
-        self.mark, self.known, self.size = mark[0], {}, 0
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        ids = self._ids(f" {self.MARK} ".join(words))
-        ends = np.append(np.flatnonzero(ids == self.mark), len(ids)) * 4
-        data, starts = ids.tobytes(), np.append(0, ends[:-1] + 4)
-        return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set(chain.from_iterable(words))
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits = json.dumps(self.SPLIT) in definition and '"Lowercase"' in definition
+        self.model, self.as_bytes = self.tokenizer.model, ByteLevel()
+        self.parts, self.words = _Known(self._part_ids), _Known(self._word_ids)
+
+    def _part_ids(self, part: str) -> list[int]:
+        """Ids of a part of a plain word, which needs the tokenizer's last step only."""
+        written = part if part.isascii() and part.isprintable() else self.as_bytes.normalize_str(part)
+        return [token.id for token in self.model.tokenize(written)]
+
+    def _word_ids(self, word: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
+    def _plain(self, text: str) -> bool:
+        return self.splits and self.PLAIN.fullmatch(text) is not None and not any(token in text for token in self.added)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit integers."""
+        if self._plain(text):
+            return b"".join(map(self.parts.__getitem__, self.PARTS.findall(text.lower())))
+        words = text.replace("\n", " ").split(" ")
+        return b"".join([self.encode(w) if self._plain(w) else self.words[w] for w in words])
+
+
+class _Known(dict):
+    """Ids by piece of text, found when first asked for; all are forgotten at ``KEPT_BYTES``."""
+
+    def __init__(self, find: Callable[[str], list[int]]) -> None:
+        self.find, self.size = find, 0
+
+    def __missing__(self, piece: str) -> bytes:
         if self.size > KEPT_BYTES:
-            self.known, self.size = {}, 0
-        new = list(distinct - self.known.keys())
-        marked = [w for w in new if self.MARK in w]
-        if marked:
-            self.known.update((w, self._ids(w).tobytes()) for w in marked)
-            new = list(distinct - self.known.keys())
-        if new:
-            found = self._encode_words(new)
-            self.known.update(zip(new, found))
-            self.size += sum(map(len, new)) + sum(map(len, found)) + 180 * len(new)
-        ids = self.known.__getitem__
-        return [b"".join(map(ids, w)) for w in words]
+            self.clear()
+            self.size = 0
+        found = self.find(piece)
+        ids = self[piece] = struct.pack(f"<{len(found)}I", *found)
+        self.size += 4 * len(piece) + len(ids) + 190
+        return ids
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this process: tasks that follow each other in a worker share what is known."""
+    return WordEncoder(definition)
 
 
 def _planes(data: bytes, width: int, press: zstandard.ZstdCompressor) -> list[bytes]:
@@ -159,32 +179,17 @@ def file_documents(data: bytes) -> Iterator[tuple[int, int, bytes]]:
         place += length
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str], int]]:
-    """Ids and texts of a few rows at a time, and the partition that they are in."""
-    for batch in batches:
-        ids, texts, chars = [], [], 0
-        for k in range(batch.num_rows):
-            doc_id, text, partition = (column[k].as_py() for column in batch.columns)
-            if texts and chars + len(text) > BATCH_CHARS:
-                yield ids, texts, partition
-                ids, texts, chars = [], [], 0
-            ids.append(doc_id)
-            texts.append(text)
-            chars += len(text)
-        if texts:
-            yield ids, texts, partition
-
-
 def _write_batches(definition: str, end_id: int, file_ids: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def closed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"value": pa.array([file.closed(partition, place)], pa.binary())})
 
-        encoder, closing = WordEncoder(definition), struct.pack("<I", end_id)
+        encoder, closing = word_encoder(definition), struct.pack("<I", end_id)
         file, place = IdFile(), 0
-        for doc_ids, texts, partition in _portions(batches):
-            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
-                file.add(doc_id, ids + closing)
+        for batch in batches:
+            for row in zip(*batch.columns):
+                doc_id, text, partition = (value.as_py() for value in row)
+                file.add(doc_id, encoder.encode(text) + closing)
                 if file.ids >= file_ids:
                     yield closed()
                     file, place = IdFile(), place + 1

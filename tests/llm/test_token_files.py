@@ -69,7 +69,18 @@ def test_a_full_memory_of_words_changes_no_ids(library, monkeypatch):
     with open(PATH, encoding="utf-8") as source:
         encoder = token_files.WordEncoder(source.read())
     for texts in [[t or "" for t in ODD], ["a \x1e b", "\x1e", "x\x1ey"], ["", "It's"], []]:
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [library(t) for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in map(encoder.encode, texts)] == [library(t) for t in texts]
+
+
+def test_the_library_is_asked_once_for_each_part_of_plain_words(library):
+    with open(PATH, encoding="utf-8") as source:
+        encoder = token_files.WordEncoder(source.read())
+    text = "Été, été! (ÉTÉ) it's IT'S\tits-it 7:77\n'tis--'s \x1c\x1f"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library(text)
+    assert set(encoder.parts) == {"été", ",", "!", "(", ")", "it", "'s", "its", "-", "7", ":", "'t", "is", "--'", "s", "\x1c\x1f"}
+    odd = text + " “it's” <|endoftext|>it ½ it"
+    assert np.frombuffer(encoder.encode(odd), "<u4").tolist() == library(odd)
+    assert set(encoder.words) == {"“it's”", "<|endoftext|>it", "½"}
 
 
 def test_no_documents(spark, table):
