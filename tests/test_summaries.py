@@ -8,6 +8,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from drawstats.operators import ending_sets
@@ -120,6 +121,34 @@ def test_ending_sets_of_any_size(spark, monkeypatch):
     assert frequent_sets(table.limit(0)).count() == 0
 
 
+def test_endings_of_a_day_are_gathered_as_bits(spark):
+    """Made-up draws: repeated and differing rows of a day, short numbers, and days without any."""
+    empty = [None] * 6
+    rows = [("a", DAY, "12307", ["7", None, "99"], *empty), ("a", DAY, "12307", ["7", None, "99"], *empty),
+            ("a", DAY, None, ["00", "163", "0", "54"], *empty), ("b", DAY, None, None, *empty), (None, DAY, "53", [], *empty)]
+    draws = spark.createDataFrame(rows, "series string, draw_date date, special string, " + ", ".join(f"prize{k} array<string>" for k in range(1, 8)))
+    expected = {2: {"a": ["0", "00", "07", "54", "63", "7", "99"], "b": [], None: ["53"]},
+                3: {"a": ["0", "00", "163", "307", "54", "7", "99"], "b": [], None: ["53"]}}
+    for width, endings in expected.items():
+        days = ending_sets.endings_of_days(draws, width)
+        plan = days._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Generate" not in plan
+        found = days.collect()
+        assert len(found) == 3 and {r["series"]: sorted(r["endings"]) for r in found} == endings
+
+
+def test_many_candidates_are_counted_on_shared_days_only():
+    rng = np.random.default_rng(3)
+    seen = (rng.random((40, 6400)) < 0.2).astype(np.uint8)
+    bits = np.packbits(seen, axis=1).view(np.uint64)
+    used = list(range(2, 40))
+    shared = seen[0] & seen[1]
+    for candidates in (10, 10_000):
+        within = ending_sets._within(bits, [0, 1], used, candidates)
+        assert np.bitwise_count(within[3] & within).sum(axis=1).tolist() == (seen[5] & seen[2:] & shared).sum(axis=1).tolist()
+    assert within.shape == (38, -(-int(shared.sum()) // 64))
+
+
 def test_stored_ending_sets(spark, small_dir):
     days = defaultdict(set)
     for r in analysis.draws(spark, small_dir).collect():
